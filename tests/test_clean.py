@@ -1,0 +1,18 @@
+import pytest
+
+from ledgerlake.catalogue import ALL_CONCEPTS
+from ledgerlake.plans import clean
+from tests.helpers import assert_same
+
+
+@pytest.mark.parametrize("concept", ALL_CONCEPTS)
+def test_clean_concept_matches_sql(spark, sf001, concept):
+    assert_same(clean.clean_concept(spark, sf001, concept), sf001, clean.clean_concept_sql(concept))
+
+
+def test_reconcile_quarterly_matches_sql(spark, sf001):
+    assert_same(clean.reconcile_quarterly(spark, sf001), sf001, clean.reconcile_quarterly_sql())
+
+
+def test_clean_balances_matches_sql(spark, sf001):
+    assert_same(clean.clean_balances(spark, sf001), sf001, clean.clean_balances_sql())

@@ -1,0 +1,16 @@
+import pytest
+
+from ledgerlake.plans import statements
+from tests.helpers import assert_same
+
+JOBS = [
+    "income_statement", "balance_sheet", "fill_gross_profit", "income_dashboard", "annual_income_10k",
+    "ticker_history", "distinct_tickers", "net_income_series", "gross_profit_series",
+]
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_statement_job_matches_sql(spark, sf001, name):
+    job = getattr(statements, name)
+    sql = getattr(statements, f"{name}_sql")()
+    assert_same(job(spark, sf001), sf001, sql)
