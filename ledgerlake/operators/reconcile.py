@@ -91,19 +91,19 @@ def _quarter_row(quarter: Column, val: Column, end: Column, filed: Column, form:
     )
 
 
-def derive_quarters(kept: DataFrame) -> DataFrame:
-    """Kept Q1-Q3 rows plus Q4 = FY - (Q1 + Q2 + Q3) per (concept, ticker, frame_year).
+def year_pivot(kept: DataFrame) -> DataFrame:
+    """Per (concept, ticker, frame_year): kept Q1-Q3 rows as a list, the Q1, Q2, Q3 and
+    FY values, the FY row's end, filed and form, and the reported Q4 frame's value.
 
-    Q4 exists only when kept Q1, Q2, Q3 and FY values all exist (zero counts) and
-    carries the FY row's end, filed and form. It can be negative. Kept Q4 and FY
-    rows are not output.
+    The list holds at most one entry per kept frame of one company-year.
     """
     fq = F.col("frame_quarter")
 
     def at(q: str, c: str) -> Column:
         return F.max(F.when(fq == q, F.col(c)))
 
-    year = kept.groupBy("concept", "ticker", "frame_year").agg(
+    reported_q4_frame = F.concat(F.lit("CY"), F.col("frame_year").cast("string"), F.lit("Q4"))
+    return kept.groupBy("concept", "ticker", "frame_year").agg(
         F.collect_list(
             F.when(fq.isin("Q1", "Q2", "Q3"), _quarter_row(fq, F.col("val"), F.col("end"), F.col("filed"), F.col("form")))
         ).alias("reported"),
@@ -114,15 +114,29 @@ def derive_quarters(kept: DataFrame) -> DataFrame:
         at("FY", "end").alias("fy_end"),
         at("FY", "filed").alias("fy_filed"),
         at("FY", "form").alias("fy_form"),
+        F.max(F.when(F.col("frame") == reported_q4_frame, F.col("val"))).alias("reported_q4"),
+        F.max(fq == "Q4").alias("has_reported_q4"),
     )
+
+
+def derived_q4() -> Column:
+    """FY - (Q1 + Q2 + Q3) of a ``year_pivot`` row, null unless all four values exist."""
     complete = F.col("q1").isNotNull() & F.col("q2").isNotNull() & F.col("q3").isNotNull() & F.col("fy").isNotNull()
+    return F.when(complete, F.col("fy") - (F.col("q1") + F.col("q2") + F.col("q3")))
+
+
+def derive_quarters(kept: DataFrame) -> DataFrame:
+    """Kept Q1-Q3 rows plus Q4 = FY - (Q1 + Q2 + Q3) per (concept, ticker, frame_year).
+
+    Q4 exists only when kept Q1, Q2, Q3 and FY values all exist (zero counts) and
+    carries the FY row's end, filed and form. It can be negative. Kept Q4 and FY
+    rows are not output.
+    """
+    year = year_pivot(kept)
+    q4_val = derived_q4()
     q4 = F.when(
-        complete,
-        _quarter_row(
-            F.lit("Q4"),
-            F.col("fy") - (F.col("q1") + F.col("q2") + F.col("q3")),
-            F.col("fy_end"), F.col("fy_filed"), F.col("fy_form"),
-        ),
+        q4_val.isNotNull(),
+        _quarter_row(F.lit("Q4"), q4_val, F.col("fy_end"), F.col("fy_filed"), F.col("fy_form")),
     )
     rows = F.filter(F.concat(F.col("reported"), F.array(q4)), lambda r: r.isNotNull())
     return year.select("concept", "ticker", "frame_year", F.inline(rows)).select(*CLEAN_COLUMNS)
