@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.catalogue import catalogue_tags
 from ledgerlake.operators.joins import broadcast_if_bounded
+from ledgerlake.operators.partitioning import spread_if_narrow
 from ledgerlake.schemas import FACT_FIELDS, RAW_FACT_COLUMNS
 from ledgerlake.sources.documents import US_GAAP, decode, explode_tags, framed_unit_facts, is_valid_json
 from ledgerlake.sources.store import MERGE_KEY
@@ -31,7 +32,7 @@ def document_facts(docs: DataFrame, labels: DataFrame, concept_tags: DataFrame,
     one matching several yields rows for each. Columns: doc_id, fetched_at and
     the raw fact columns.
     """
-    tags_of = docs.where(is_valid_json("body")).select(
+    tags_of = spread_if_narrow(docs).where(is_valid_json("body")).select(
         "doc_id", "cik", "fetched_at", decode("body")["facts"][US_GAAP].alias("tags")
     )
     labelled = tags_of.join(broadcast_if_bounded(labels.select("cik", "ticker")), "cik")

@@ -10,9 +10,9 @@ Flow concepts (amounts over a period) keep the reported Q1-Q3 and derive Q4 as
 FY - (Q1 + Q2 + Q3) when all four kept values exist; a directly reported Q4 is
 never used. Balances (instants) keep every reported Q1-Q4 and derive nothing.
 
-Plan shape: the pick-best step is an aggregate keyed by (concept, ticker,
-frame), so repeated amendments of one hot company collapse map-side before the
-shuffle. The per-year step then shuffles only kept frames and emits the kept
+Plan shape: the pick-best step is a top-1 per (concept, ticker, frame) that
+Spark limits map-side before the shuffle, so repeated amendments of one hot
+company collapse before they move. The per-year step then shuffles only kept frames and emits the kept
 quarters and the derived Q4 of a year in one pass with ``inline``, so the kept
 rows are never scanned twice or self-joined.
 """
@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.catalogue import ALL_CONCEPTS, BALANCE_CONCEPTS, FLOW_CONCEPTS, catalogue_tags
@@ -58,30 +58,45 @@ def best_fact_order(rank: Column | str = "tag_rank") -> Column:
     )
 
 
+def best_fact_window(keys: Sequence[str]) -> Window:
+    """Window over ``keys`` ordering facts best first.
+
+    Lowest tag rank (null last), then latest filed, greatest accn, greatest val;
+    nulls in filed, accn and val sort after any value.
+    """
+    return Window.partitionBy(*keys).orderBy(
+        F.col("tag_rank").asc_nulls_last(), F.col("filed").desc_nulls_last(),
+        F.col("accn").desc_nulls_last(), F.col("val").desc_nulls_last(),
+    )
+
+
 def pick_best_fact(ranked: DataFrame, keys: Sequence[str] = ("concept", "ticker", "frame")) -> DataFrame:
-    """One whole row per ``keys``: the fact that ``best_fact_order`` prefers.
+    """One whole row per ``keys``: the first fact of ``best_fact_window``.
 
-    Expressed as ``max_by`` so Spark combines partial results before the shuffle:
-    hundreds of amendments of one frame reduce to one row per map task.
+    A top-1 filter on ``row_number``: Spark plans it as a group limit applied
+    before the shuffle and again after it, so hundreds of amendments of one
+    frame reduce to one row per map task before they move.
     """
-    payload = [c for c in ranked.columns if c not in keys]
-    best = F.max_by(F.struct(*payload), best_fact_order()).alias("best")
-    return ranked.groupBy(*keys).agg(best).select(*keys, "best.*")
+    rn = F.row_number().over(best_fact_window(keys))
+    return ranked.withColumn("_rn", rn).where(F.col("_rn") == 1).drop("_rn")
 
 
 def kept_frames(raw: DataFrame, concept_tags: DataFrame, concepts: Sequence[str]) -> DataFrame:
     """Best fact per (concept, ticker, frame) of ``concepts``, with frame_year and frame_quarter.
 
-    Frames without a ``CY`` year are ignored.
+    Frames are parsed after the pick, on one row per frame; frames without a
+    ``CY`` year are then ignored (each frame is its own group, so dropping them
+    late changes nothing).
     """
-    facts = (
-        raw.where(F.col("concept").isin(list(concepts)))
-        .select("concept", "ticker", "tag", "frame", "val", "end", "filed", "form", "accn")
-        .withColumn("frame_year", frame_year("frame"))
-        .where(F.col("frame_year").isNotNull())
+    facts = raw.where(F.col("concept").isin(list(concepts))).select(
+        "concept", "ticker", "tag", "frame", "val", "end", "filed", "form", "accn"
     )
     best = pick_best_fact(rank_tags(facts, concept_tags))
-    return best.withColumn("frame_quarter", frame_quarter("frame"))
+    return (
+        best.withColumn("frame_year", frame_year("frame"))
+        .where(F.col("frame_year").isNotNull())
+        .withColumn("frame_quarter", frame_quarter("frame"))
+    )
 
 
 def _quarter_row(quarter: Column, val: Column, end: Column, filed: Column, form: Column) -> Column:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlake.operators.joins import broadcast_if_bounded
+from ledgerlake.operators.partitioning import spread_if_narrow
 from ledgerlake.schemas import CORRUPT_COLUMN, DOCUMENT, FACT_FIELDS
 
 US_GAAP = "us-gaap"
@@ -69,7 +70,7 @@ def parse_company_facts(docs: DataFrame) -> DataFrame:
     ``no_us_gaap`` (facts without the us-gaap taxonomy) or ``ok``. Counts are 0
     unless the status is ``ok``.
     """
-    d = docs.select("doc_id", "cik", is_valid_json("body").alias("valid"), decode("body").alias("doc"))
+    d = spread_if_narrow(docs).select("doc_id", "cik", is_valid_json("body").alias("valid"), decode("body").alias("doc"))
     facts = F.col("doc.facts")
     gaap = facts[US_GAAP]
     status = (
@@ -88,12 +89,7 @@ def parse_company_facts(docs: DataFrame) -> DataFrame:
     )
 
 
-def latest_documents(docs: DataFrame) -> DataFrame:
-    """Each cik's most recent valid document, with its valid and corrupt document counts.
-
-    Only (cik, doc_id, fetched_at, validity) leave the scan stage; bodies are
-    never shuffled. Ciks whose every document is corrupt give no row.
-    """
+def _latest_index(docs: DataFrame) -> DataFrame:
     flagged = docs.select("cik", "doc_id", "fetched_at", is_valid_json("body").alias("valid"))
     g = flagged.groupBy("cik").agg(
         F.max(F.when(F.col("valid"), F.struct("fetched_at", "doc_id"))).alias("latest"),
@@ -106,20 +102,30 @@ def latest_documents(docs: DataFrame) -> DataFrame:
     )
 
 
+def latest_documents(docs: DataFrame) -> DataFrame:
+    """Each cik's most recent valid document, with its valid and corrupt document counts.
+
+    Only (cik, doc_id, fetched_at, validity) leave the scan stage; bodies are
+    never shuffled by the grouping. Ciks whose every document is corrupt give no row.
+    """
+    return _latest_index(spread_if_narrow(docs))
+
+
 def latest_taxonomy(docs: DataFrame, taxonomy: str = US_GAAP) -> DataFrame:
     """(doc_id, cik, fetched_at, taxonomy map) of each cik's latest valid document.
 
     The per-cik index is small (one row per company) and broadcast behind a size
     check, so only the chosen documents are decoded.
     """
-    index = broadcast_if_bounded(latest_documents(docs).select("doc_id"))
+    docs = spread_if_narrow(docs)
+    index = broadcast_if_bounded(_latest_index(docs).select("doc_id"))
     chosen = docs.join(index, "doc_id", "left_semi")
     return chosen.select("doc_id", "cik", "fetched_at", decode("body")["facts"][taxonomy].alias("tags"))
 
 
 def valid_taxonomy(docs: DataFrame, taxonomy: str = US_GAAP) -> DataFrame:
     """(doc_id, cik, fetched_at, taxonomy map) of every valid document."""
-    return docs.where(is_valid_json("body")).select(
+    return spread_if_narrow(docs).where(is_valid_json("body")).select(
         "doc_id", "cik", "fetched_at", decode("body")["facts"][taxonomy].alias("tags")
     )
 
