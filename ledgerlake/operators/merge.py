@@ -9,7 +9,8 @@ repeats included, as loading the documents one after another would.
 
 Plan shape: the earliest-document window and the anti-join are both keyed by
 the merge key, so candidates shuffle once. The stored side contributes only
-its key columns, pre-filtered to the batch's tickers by a broadcast semi-join.
+its key columns, pre-filtered by a broadcast semi-join to the tickers the
+batch can carry (its labels, a checked dimension).
 """
 
 from __future__ import annotations
@@ -18,14 +19,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.catalogue import catalogue_tags
-from ledgerlake.operators.joins import broadcast_if_bounded
+from ledgerlake.operators.joins import Dimension, broadcast_if_bounded
 from ledgerlake.operators.partitioning import spread_if_narrow
 from ledgerlake.schemas import FACT_FIELDS, RAW_FACT_COLUMNS
 from ledgerlake.sources.documents import US_GAAP, decode, explode_tags, framed_unit_facts, is_valid_json
 from ledgerlake.sources.store import MERGE_KEY
 
 
-def document_facts(docs: DataFrame, labels: DataFrame, concept_tags: DataFrame, unit: str = "USD") -> DataFrame:
+def document_facts(docs: DataFrame, labels: Dimension, concept_tags: DataFrame, unit: str = "USD") -> DataFrame:
     """Framed ``unit`` facts of catalogue tags in valid documents, one row per (label, fact).
 
     ``labels`` maps cik to ticker; a document matching no label yields nothing,
@@ -35,7 +36,7 @@ def document_facts(docs: DataFrame, labels: DataFrame, concept_tags: DataFrame,
     tags_of = spread_if_narrow(docs).where(is_valid_json("body")).select(
         "doc_id", "cik", "fetched_at", decode("body")["facts"][US_GAAP].alias("tags")
     )
-    labelled = tags_of.join(broadcast_if_bounded(labels.select("cik", "ticker")), "cik")
+    labelled = tags_of.join(labels.side("cik", "ticker"), "cik")
     catalogue = broadcast_if_bounded(catalogue_tags(concept_tags, "clean").select("tag", "concept"))
     tag_rows = explode_tags(labelled, ["doc_id", "fetched_at", "ticker"]).join(catalogue, "tag")
     facts = tag_rows.select(
@@ -56,31 +57,34 @@ def first_document_rows(candidates: DataFrame) -> DataFrame:
     ).drop("_first")
 
 
-def stored_keys(existing: DataFrame, batch: DataFrame) -> DataFrame:
-    """Distinct stored merge keys of the tickers present in ``batch``."""
-    tickers = broadcast_if_bounded(batch.select("ticker").distinct())
+def stored_keys(existing: DataFrame, tickers: DataFrame) -> DataFrame:
+    """Distinct stored merge keys of ``tickers`` (the labels a batch can carry)."""
     return existing.select(*MERGE_KEY).join(tickers, "ticker", "left_semi").distinct()
 
 
-def new_facts(batch: DataFrame, existing: DataFrame) -> DataFrame:
+def new_facts(batch: DataFrame, existing: DataFrame, tickers: DataFrame) -> DataFrame:
     """Batch rows whose merge key is not stored; keys compare null-safe so replays stay idempotent."""
-    keys = stored_keys(existing, batch).select(*[F.col(k).alias(f"_s_{k}") for k in MERGE_KEY])
+    keys = stored_keys(existing, tickers).select(*[F.col(k).alias(f"_s_{k}") for k in MERGE_KEY])
     cond = [batch[k].eqNullSafe(keys[f"_s_{k}"]) for k in MERGE_KEY]
     return batch.join(keys, cond, "left_anti")
 
 
-def merge_candidates(candidates: DataFrame, existing: DataFrame) -> DataFrame:
+def merge_candidates(candidates: DataFrame, existing: DataFrame, labels: Dimension) -> DataFrame:
     """Rows the insert-only merge adds: earliest document per new key, as raw fact columns."""
-    return new_facts(first_document_rows(candidates), existing).select(*RAW_FACT_COLUMNS)
+    tickers = labels.side("ticker", distinct=True)
+    return new_facts(first_document_rows(candidates), existing, tickers).select(*RAW_FACT_COLUMNS)
 
 
-def dropped_facts(candidates: DataFrame, existing: DataFrame) -> DataFrame:
+def dropped_facts(candidates: DataFrame, existing: DataFrame, labels: Dimension) -> DataFrame:
     """Candidates the merge will never store: key already stored, but no stored row has its frame and value."""
-    keys = stored_keys(existing, candidates)
+    tickers = labels.side("ticker", distinct=True)
+    keys = stored_keys(existing, tickers)
     under_stored = candidates.join(keys, list(MERGE_KEY), "left_semi")
-    stored_periods = existing.select(
-        *MERGE_KEY, "frame", F.col("val").cast("decimal(38,4)").alias("_v")
-    ).join(broadcast_if_bounded(candidates.select("ticker").distinct()), "ticker", "left_semi").distinct()
+    stored_periods = (
+        existing.select(*MERGE_KEY, "frame", F.col("val").cast("decimal(38,4)").alias("_v"))
+        .join(tickers, "ticker", "left_semi")
+        .distinct()
+    )
     probe = under_stored.withColumn("_v", F.col("val").cast("decimal(38,4)"))
     lost = probe.join(stored_periods, [*MERGE_KEY, "frame", "_v"], "left_anti")
     return lost.select("doc_id", "ticker", "tag", "accn", "frame", "val").distinct()

@@ -13,7 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.joins import broadcast_if_bounded
 
 # monotonically_increasing_id() puts the partition index above bit 33.
 _PARTITION_SHIFT = 33
@@ -39,6 +38,7 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
         "_part",
         (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
     )
-    joined = indexed.join(broadcast_if_bounded(offsets), "_part")
+    # One row per partition: a bound known before anything runs.
+    joined = indexed.join(F.broadcast(offsets), "_part")
     pos = F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_idx") + 1
     return joined.withColumn(name, pos.cast("bigint")).drop("_mid", "_part", "_idx", "_offset")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.catalogue import catalogue_tags
 from ledgerlake.functions.periods import frame_quarter, frame_year, period_duration
-from ledgerlake.operators.joins import broadcast_if_bounded
+from ledgerlake.operators.joins import Dimension, bounded_dimension, broadcast_if_bounded
 from ledgerlake.sources.documents import explode_tags, framed_unit_facts, latest_taxonomy, missing_fields
 from ledgerlake.schemas import FACT_FIELDS
 
@@ -31,14 +31,14 @@ TIMELINE_COLUMNS = (
 MONEY = "decimal(28,4)"
 
 
-def timeline_facts(docs: DataFrame, tickers: DataFrame, concept_tags: DataFrame, unit: str = "USD") -> DataFrame:
+def timeline_facts(docs: DataFrame, companies: Dimension, concept_tags: DataFrame, unit: str = "USD") -> DataFrame:
     """Framed facts in ``unit`` of timeline tags from each listed company's latest document.
 
-    ``tickers`` maps ticker to cik. A (ticker, tag) series is kept only when each
-    of the nine fact fields occurs in some fact of it.
+    ``companies`` maps ticker to cik. A (ticker, tag) series is kept only when
+    each of the nine fact fields occurs in some fact of it.
     """
     ranks = broadcast_if_bounded(catalogue_tags(concept_tags, "timeline").select("tag", "tag_rank"))
-    latest = latest_taxonomy(docs).join(broadcast_if_bounded(tickers), "cik")
+    latest = latest_taxonomy(docs).join(companies.side("ticker", "cik", distinct=True), "cik")
     tags = explode_tags(latest, ["ticker"]).join(ranks, "tag")
     series = tags.select("ticker", "tag", "tag_rank", framed_unit_facts(F.col("units"), unit).alias("facts"))
     good = series.where((F.size("facts") > 0) & (missing_fields(F.col("facts")) == ""))
@@ -115,20 +115,19 @@ def revenue_timeline(docs: DataFrame, companies: DataFrame, concept_tags: DataFr
     ``companies`` holds (ticker, company, cik) of the listed companies. Rows
     lacking a value, start or end are dropped.
     """
-    tickers = companies.select("ticker", "cik").distinct()
-    frames = coalesce_by_priority(timeline_facts(docs, tickers, concept_tags))
+    universe = bounded_dimension(companies)
+    frames = coalesce_by_priority(timeline_facts(docs, universe, concept_tags))
     long = unpivot_periods(pivot_periods(frames))
     complete = long.where(
         F.col("estimated_revenue").isNotNull() & F.col("start").isNotNull() & F.col("end").isNotNull()
     ).withColumn("duration", period_duration("start", "end"))
-    names = broadcast_if_bounded(companies.select("ticker", "company"))
-    return complete.join(names, "ticker").select(*TIMELINE_COLUMNS)
+    return complete.join(universe.side("ticker", "company"), "ticker").select(*TIMELINE_COLUMNS)
 
 
 def revenue_wide_by_year(docs: DataFrame, companies: DataFrame, concept_tags: DataFrame) -> DataFrame:
     """Revenue per listed company and calendar year in wide form, Q4 derived."""
-    tickers = companies.select("ticker", "cik").distinct()
-    return wide_by_year(pivot_periods(coalesce_by_priority(timeline_facts(docs, tickers, concept_tags))))
+    universe = bounded_dimension(companies)
+    return wide_by_year(pivot_periods(coalesce_by_priority(timeline_facts(docs, universe, concept_tags))))
 
 
 def revenue_series(timeline: DataFrame) -> DataFrame:

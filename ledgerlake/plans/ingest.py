@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.operators import merge
+from ledgerlake.operators.joins import bounded_dimension
 from ledgerlake.plans.documents import VALID_DOCS_SQL
 from ledgerlake.plans.lists import READ_TICKER_MAP_SQL, RESOLVE_WATCHLIST_SQL
 from ledgerlake.sources import documents, lists, store
@@ -44,8 +45,9 @@ def load_documents(spark: SparkSession, docs: DataFrame, labels: DataFrame, conc
     """Merge the documents' candidate facts into the store; returns (load id, added rows, quarantine folder)."""
     load_id = load_id or store.new_load_id()
     q = quarantine(docs, store_path, load_id)
-    candidates = merge.document_facts(docs, labels, concept_tags)
-    added = merge.merge_candidates(candidates, store.read_store(spark, store_path))
+    dim = bounded_dimension(labels)
+    candidates = merge.document_facts(docs, dim, concept_tags)
+    added = merge.merge_candidates(candidates, store.read_store(spark, store_path), dim)
     staged = store.stage(added, store_path, load_id)
     store.append(staged, store_path)
     return load_id, staged, q
@@ -76,8 +78,8 @@ def find_dropped_facts(docs: DataFrame, watchlist: DataFrame, ticker_map: DataFr
                        raw: DataFrame) -> DataFrame:
     """Watchlist facts whose filing key is stored but whose period or value no stored row holds."""
     resolved = lists.resolve_tickers(lists.watchlist_tickers(watchlist), lists.read_ticker_map(ticker_map))
-    labels = resolved.where(F.col("resolved")).select("cik", "ticker")
-    return merge.dropped_facts(merge.document_facts(docs, labels, concept_tags), raw)
+    labels = bounded_dimension(resolved.where(F.col("resolved")).select("cik", "ticker"))
+    return merge.dropped_facts(merge.document_facts(docs, labels, concept_tags), raw, labels)
 
 
 def watchlist_load_status(watchlist: DataFrame, ticker_map: DataFrame, docs: DataFrame, raw: DataFrame) -> DataFrame:

@@ -114,11 +114,11 @@ def latest_documents(docs: DataFrame) -> DataFrame:
 def latest_taxonomy(docs: DataFrame, taxonomy: str = US_GAAP) -> DataFrame:
     """(doc_id, cik, fetched_at, taxonomy map) of each cik's latest valid document.
 
-    The per-cik index is small (one row per company) and broadcast behind a size
-    check, so only the chosen documents are decoded.
+    The per-cik index is small (one row per company); it is materialised once
+    and broadcast behind a size check, so only the chosen documents are decoded.
     """
     docs = spread_if_narrow(docs)
-    index = broadcast_if_bounded(_latest_index(docs).select("doc_id"))
+    index = broadcast_if_bounded(_latest_index(docs).select("doc_id"), materialize=True)
     chosen = docs.join(index, "doc_id", "left_semi")
     return chosen.select("doc_id", "cik", "fetched_at", decode("body")["facts"][taxonomy].alias("tags"))
 
@@ -175,7 +175,7 @@ def tag_usage(docs: DataFrame, concept_tags: DataFrame) -> DataFrame:
         F.sum(_size0(F.col("facts"))).cast("bigint").alias("n_facts"),
         F.sum(_size0(F.filter("facts", lambda f: f["frame"].isNotNull()))).cast("bigint").alias("n_framed"),
     )
-    listed = broadcast_if_bounded(concept_tags.select("tag").distinct().withColumn("in_catalogue", F.lit(True)))
+    listed = concept_tags.select("tag").distinct().withColumn("in_catalogue", F.lit(True))
     return usage.join(listed, "tag", "left").select(
         "tag", "unit", "n_companies", "n_facts", "n_framed",
         F.coalesce(F.col("in_catalogue"), F.lit(False)).alias("in_catalogue"),

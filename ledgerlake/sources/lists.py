@@ -1,6 +1,7 @@
 """Readers of the published ticker list, the company list and the watchlist.
 
-All three are small text lists with dirty keys. Tickers are trimmed and
+All three are small text lists with dirty keys; joins between them are left to
+Spark's size-based join choice, as neither side is large. Tickers are trimmed and
 upper-cased everywhere, ciks trimmed and zero-padded to 10 characters, so
 lookups never depend on the case or blanks of either side.
 """
@@ -13,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.keys import company_facts_url, normalize_ticker, pad_cik, strip_space
-from ledgerlake.operators.joins import broadcast_if_bounded
 
 log = logging.getLogger(__name__)
 
@@ -55,7 +55,7 @@ def watchlist_tickers(watchlist: DataFrame) -> DataFrame:
 
 def resolve_tickers(tickers: DataFrame, current_map: DataFrame) -> DataFrame:
     """(ticker, cik, resolved) per ticker; cik is null for tickers the map lacks."""
-    resolved = tickers.join(broadcast_if_bounded(current_map), "ticker", "left")
+    resolved = tickers.join(current_map, "ticker", "left")
     return resolved.select("ticker", "cik", F.col("cik").isNotNull().alias("resolved"))
 
 
@@ -73,7 +73,7 @@ def log_unresolved(resolved: DataFrame) -> list[str]:
 
 def company_universe(companies: DataFrame, current_map: DataFrame) -> DataFrame:
     """Company-list lines whose ticker is in the map, with the cik attached."""
-    return companies.join(broadcast_if_bounded(current_map), "ticker", "inner").select(
+    return companies.join(current_map, "ticker", "inner").select(
         "line_no", "ticker", "company", "cik"
     )
 
