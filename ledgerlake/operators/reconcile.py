@@ -106,13 +106,16 @@ def _quarter_row(quarter: Column, val: Column, end: Column, filed: Column, form:
     )
 
 
-def year_pivot(kept: DataFrame) -> DataFrame:
-    """Per (concept, ticker, frame_year): kept Q1-Q3 rows as a list, the Q1, Q2, Q3 and
-    FY values, the FY row's end, filed and form, and the reported Q4 frame's value.
+def year_pivot(kept: DataFrame, flow_concepts: Sequence[str] = FLOW_CONCEPTS) -> DataFrame:
+    """Per (concept, ticker, frame_year): the rows to output as they were kept, the
+    Q1, Q2, Q3 and FY values, the FY row's end, filed and form, and the reported
+    Q4 frame's value.
 
-    The list holds at most one entry per kept frame of one company-year.
+    Output rows are Q1-Q3 for flow concepts and Q1-Q4 for other (balance)
+    concepts. The list holds at most one entry per kept frame of one company-year.
     """
     fq = F.col("frame_quarter")
+    as_reported = fq.isin("Q1", "Q2", "Q3") | ((fq == "Q4") & ~F.col("concept").isin(list(flow_concepts)))
 
     def at(q: str, c: str) -> Column:
         return F.max(F.when(fq == q, F.col(c)))
@@ -120,7 +123,7 @@ def year_pivot(kept: DataFrame) -> DataFrame:
     reported_q4_frame = F.concat(F.lit("CY"), F.col("frame_year").cast("string"), F.lit("Q4"))
     return kept.groupBy("concept", "ticker", "frame_year").agg(
         F.collect_list(
-            F.when(fq.isin("Q1", "Q2", "Q3"), _quarter_row(fq, F.col("val"), F.col("end"), F.col("filed"), F.col("form")))
+            F.when(as_reported, _quarter_row(fq, F.col("val"), F.col("end"), F.col("filed"), F.col("form")))
         ).alias("reported"),
         at("Q1", "val").alias("q1"),
         at("Q2", "val").alias("q2"),
@@ -140,17 +143,18 @@ def derived_q4() -> Column:
     return F.when(complete, F.col("fy") - (F.col("q1") + F.col("q2") + F.col("q3")))
 
 
-def derive_quarters(kept: DataFrame) -> DataFrame:
-    """Kept Q1-Q3 rows plus Q4 = FY - (Q1 + Q2 + Q3) per (concept, ticker, frame_year).
+def derive_quarters(kept: DataFrame, flow_concepts: Sequence[str] = FLOW_CONCEPTS) -> DataFrame:
+    """Kept Q1-Q3 rows plus Q4 = FY - (Q1 + Q2 + Q3) per (concept, ticker, frame_year) of flow concepts.
 
     Q4 exists only when kept Q1, Q2, Q3 and FY values all exist (zero counts) and
     carries the FY row's end, filed and form. It can be negative. Kept Q4 and FY
-    rows are not output.
+    rows of flow concepts are not output. Other (balance) concepts output their
+    kept Q1-Q4 rows and derive nothing.
     """
-    year = year_pivot(kept)
+    year = year_pivot(kept, flow_concepts)
     q4_val = derived_q4()
     q4 = F.when(
-        q4_val.isNotNull(),
+        q4_val.isNotNull() & F.col("concept").isin(list(flow_concepts)),
         _quarter_row(F.lit("Q4"), q4_val, F.col("fy_end"), F.col("fy_filed"), F.col("fy_form")),
     )
     rows = F.filter(F.concat(F.col("reported"), F.array(q4)), lambda r: r.isNotNull())
@@ -169,17 +173,12 @@ def clean_balances(raw: DataFrame, concept_tags: DataFrame, concepts: Sequence[s
 
 
 def clean_layer(raw: DataFrame, concept_tags: DataFrame) -> DataFrame:
-    """Every flow and balance concept reconciled, as one long table.
+    """Every flow and balance concept reconciled, as one long table, in one pass.
 
-    Both parts share one pick-best aggregate over all ten concepts; only the
-    flow concepts go through the per-year derivation.
+    One pick-best over all ten concepts feeds one per-year step, which keeps
+    balances as reported and derives Q4 for flows.
     """
-    kept = kept_frames(raw, concept_tags, ALL_CONCEPTS)
-    flows = derive_quarters(kept.where(F.col("concept").isin(list(FLOW_CONCEPTS))))
-    balances = kept.where(
-        F.col("concept").isin(list(BALANCE_CONCEPTS)) & F.col("frame_quarter").isin("Q1", "Q2", "Q3", "Q4")
-    ).select(*CLEAN_COLUMNS)
-    return flows.unionByName(balances)
+    return derive_quarters(kept_frames(raw, concept_tags, ALL_CONCEPTS), FLOW_CONCEPTS)
 
 
 def clean_concept(raw: DataFrame, concept_tags: DataFrame, concept: str) -> DataFrame:

@@ -23,6 +23,7 @@ import os
 import re
 import time
 import uuid
+import urllib.error
 import urllib.request
 from collections.abc import Iterator
 
@@ -36,13 +37,25 @@ FETCH_RESULT_SCHEMA = (
 )
 
 
+class NotFound(Exception):
+    """The service has no document for this address; retrying cannot help."""
+
+
 class HttpTransport:
-    """GET over HTTPS with urllib; raises on HTTP errors, bad addresses and timeouts."""
+    """GET over HTTPS with urllib; raises on HTTP errors, bad addresses and timeouts.
+
+    A 404 answer raises ``NotFound``, which is not retried.
+    """
 
     def __call__(self, url: str, headers: dict[str, str], timeout: float) -> bytes:
         request = urllib.request.Request(url, headers=headers)
-        with urllib.request.urlopen(request, timeout=timeout) as response:
-            return response.read()
+        try:
+            with urllib.request.urlopen(request, timeout=timeout) as response:
+                return response.read()
+        except urllib.error.HTTPError as exc:
+            if exc.code == 404:
+                raise NotFound(url) from exc
+            raise
 
 
 class MirrorTransport:
@@ -63,16 +76,19 @@ class MirrorTransport:
         path = os.path.join(self.root, self.layout.format(cik=m.group(1)))
         if os.path.isdir(path):
             parts = sorted(p for p in os.listdir(path) if not p.startswith(("_", ".")))
-            if not parts:
-                raise FileNotFoundError(path)
-            path = os.path.join(path, parts[0])
+            path = os.path.join(path, parts[0]) if parts else path
+        if not os.path.isfile(path):
+            raise NotFound(url)
         with open(path, "rb") as f:
             return f.read()
 
 
 def _fetch_rows(transport, user_agent: str, timeout: float, retries: int, retry_wait: float,
                 min_interval: float):
-    """The per-partition fetch loop, as a mapInPandas function."""
+    """The per-partition fetch loop, as a mapInPandas function.
+
+    Requests of one task are spaced at least ``min_interval`` seconds apart.
+    """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         headers = {"User-Agent": user_agent, "Accept-Encoding": "identity"}
@@ -91,6 +107,9 @@ def _fetch_rows(transport, user_agent: str, timeout: float, retries: int, retry_
                         body = transport(url, headers, timeout).decode("utf-8")
                         error = None
                         break
+                    except NotFound as exc:
+                        error = f"NotFound: {exc}"
+                        break
                     except Exception as exc:
                         error = f"{type(exc).__name__}: {exc}"
                         if attempts <= retries:
@@ -112,16 +131,17 @@ def _fetch_rows(transport, user_agent: str, timeout: float, retries: int, retry_
 
 
 def fetch_company_facts(spark: SparkSession, requests: DataFrame, landing: str, user_agent: str,
-                        transport=None, partitions: int = 8, requests_per_second: float = 6.0,
+                        transport=None, partitions: int = 8, requests_per_second: float | None = 6.0,
                         timeout: float = 30.0, retries: int = 3, retry_wait: float = 5.0) -> DataFrame:
     """Fetch each distinct cik of ``requests`` (ticker, cik, url) and land the documents.
 
     Returns one row per requested ticker: ticker, cik, url, outcome, doc_id,
     fetched_at, attempts, n_bytes and error, read back from the landed files.
+    ``requests_per_second`` of None sets no budget (for mirrors on a file system).
     """
     transport = transport or HttpTransport()
     run = f"{landing.rstrip('/')}/run-{uuid.uuid4().hex[:12]}"
-    min_interval = partitions / requests_per_second
+    min_interval = partitions / requests_per_second if requests_per_second else 0.0
     work = requests.select("cik", "url").distinct().repartition(partitions, "cik")
     fetched = work.mapInPandas(
         _fetch_rows(transport, user_agent, timeout, retries, retry_wait, min_interval), FETCH_RESULT_SCHEMA

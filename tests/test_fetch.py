@@ -47,3 +47,12 @@ def test_mirror_transport_reads_folder_layout(tmp_path):
     (folder / "part-00000.txt").write_text('{"cik": 42}')
     t = fetch.MirrorTransport(str(tmp_path), layout="cik={cik}")
     assert json.loads(t("https://data.sec.gov/api/xbrl/companyfacts/CIK0000000042.json", {}, 1.0)) == {"cik": 42}
+
+
+def test_not_found_is_not_retried(spark, tmp_path):
+    out = fetch.fetch_company_facts(
+        spark, requests_df(spark), str(tmp_path / "landing"), "made-up-agent test@example.invalid",
+        transport=fetch.MirrorTransport(str(tmp_path / "empty-mirror")), partitions=2, requests_per_second=None,
+        retries=3, retry_wait=0.0,
+    )
+    assert {(r.outcome, r.attempts) for r in out.collect()} == {("failed", 1)}
