@@ -166,6 +166,11 @@ def reconcile_quarterly(raw: DataFrame, concept_tags: DataFrame, concepts: Seque
     return derive_quarters(kept_frames(raw, concept_tags, concepts))
 
 
+def filter_periods(clean: DataFrame, exclude=("FY",)) -> DataFrame:
+    """Rows whose frame_quarter is not in ``exclude`` (the chart drops FY; the clean path also Q4)."""
+    return clean.where(~F.col("frame_quarter").isin(list(exclude)))
+
+
 def clean_balances(raw: DataFrame, concept_tags: DataFrame, concepts: Sequence[str] = BALANCE_CONCEPTS) -> DataFrame:
     """Reported Q1-Q4 balances per (concept, ticker, frame); nothing derived or summed."""
     kept = kept_frames(raw, concept_tags, concepts)

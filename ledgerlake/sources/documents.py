@@ -267,3 +267,44 @@ def orphan_documents(docs: DataFrame, ticker_lines: DataFrame) -> DataFrame:
     return orphans.select(
         "doc_id", "cik", "fetched_at", F.when(is_valid_json("body"), body_cik).alias("body_cik")
     )
+
+
+def read_document_files(spark, path: str) -> DataFrame:
+    """Landed document files (one JSON body per file, e.g. ``CIK##########.json``) as document rows.
+
+    Each file is read whole; cik comes from a ``CIK<digits>`` file name, padded
+    to 10, otherwise from the body; fetched_at is the file's modification time
+    and doc_id a hash of the file path. Files are not splittable, so
+    parallelism comes from the number of files.
+    """
+    files = spark.read.option("wholetext", True).text(path).select(
+        F.col("value").alias("body"),
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_modification_time").alias("fetched_at"),
+    )
+    from_name = F.regexp_extract("_path", r"CIK([0-9]+)[^/]*$", 1)
+    from_body = F.get_json_object("body", "$.cik")
+    cik = F.when(from_name != "", from_name).otherwise(from_body)
+    return files.select(
+        F.abs(F.xxhash64("_path")).alias("doc_id"),
+        F.lpad(cik, F.greatest(F.length(cik), F.lit(10)), "0").alias("cik"),
+        "fetched_at", "body",
+    )
+
+
+def filter_unit(facts: DataFrame, unit: str = "USD") -> DataFrame:
+    """Flattened facts of one unit; no currency conversion."""
+    return facts.where(F.col("unit") == unit)
+
+
+def filter_framed(facts: DataFrame, framed: bool = True) -> DataFrame:
+    """Flattened facts that carry a frame (or, with ``framed=False``, that lack one)."""
+    return facts.where(F.col("frame").isNotNull() if framed else F.col("frame").isNull())
+
+
+def concat_facts(*batches: DataFrame) -> DataFrame:
+    """Bag union of fact batches from different sources, aligned by column name."""
+    out = batches[0]
+    for b in batches[1:]:
+        out = out.unionByName(b, allowMissingColumns=True)
+    return out
