@@ -45,3 +45,35 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared checkpoint folder for one run."""
     return f"{checkpoint_root(spark)}/ledgerlake/{name}-{uuid.uuid4().hex[:12]}"
+
+
+# Target bytes per task for scans and shuffles: large enough to keep task
+# overhead small, small enough that a task's sort and aggregation buffers fit
+# in executor memory without heavy spilling.
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def scale_settings(input_bytes: int, cores: int, partition_bytes: int = TARGET_PARTITION_BYTES) -> dict[str, str]:
+    """SQL settings sized for reading ``input_bytes`` on ``cores`` executor cores.
+
+    The initial shuffle width covers the input at ``partition_bytes`` per task
+    (at least twice the cores); adaptive execution then coalesces small
+    partitions and splits skewed ones at join time.
+    """
+    shuffle = max(2 * cores, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes // 2),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.shuffle.partitions": str(shuffle),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes // 2),
+    }
+
+
+def apply_scale_settings(spark: SparkSession, input_bytes: int, cores: int | None = None) -> dict[str, str]:
+    """Set ``scale_settings`` on the session; ``cores`` defaults to its default parallelism."""
+    settings = scale_settings(input_bytes, cores or spark.sparkContext.defaultParallelism)
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    return settings
