@@ -168,3 +168,57 @@ def gross_profit_series_sql() -> str:
         f"FROM ({income_statement_sql()}) WHERE form = '10-K' AND gross_profit IS NOT NULL "
         "GROUP BY ticker, end_date"
     )
+
+
+def _balances(spark: SparkSession, base_dir: str) -> DataFrame:
+    raw = read_table(spark, base_dir, "raw_facts")
+    tags = read_table(spark, base_dir, "concept_tags")
+    return statements.balance_sheet(reconcile.clean_balances(raw, tags, BALANCE_CONCEPTS))
+
+
+def balance_ratios(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Liabilities to assets, debt to assets and cash to liabilities per company and balance date."""
+    return statements.balance_ratios(_balances(spark, base_dir))
+
+
+def gross_margin_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Gross margin per company and quarter end from the filled income rows."""
+    return statements.gross_margin_series(statements.fill_gross_profit(_income(spark, base_dir)))
+
+
+def cash_runway(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quarters of operating expense that each reported cash balance covers."""
+    return statements.cash_runway(_balances(spark, base_dir), _income(spark, base_dir))
+
+
+def _ratio_sql(num: str, den: str) -> str:
+    return f"CASE WHEN {den} <> 0 THEN {num}::DOUBLE / {den}::DOUBLE END"
+
+
+def balance_ratios_sql() -> str:
+    return (
+        f"SELECT ticker, end_date, {_ratio_sql('total_liabilities', 'total_assets')} AS liabilities_to_assets, "
+        f"{_ratio_sql('long_term_debt', 'total_assets')} AS debt_to_assets, "
+        f"{_ratio_sql('cash', 'total_liabilities')} AS cash_to_liabilities FROM ({balance_sheet_sql()})"
+    )
+
+
+def gross_margin_series_sql() -> str:
+    return (
+        f"SELECT ticker, end_date, revenue, gross_profit, {_ratio_sql('gross_profit', 'revenue')} AS gross_margin "
+        f"FROM ({fill_gross_profit_sql()}) WHERE gross_profit IS NOT NULL AND revenue IS NOT NULL"
+    )
+
+
+def cash_runway_sql() -> str:
+    return f"""
+WITH spend AS (
+  SELECT ticker, end_date,
+         avg(operating_expense::DOUBLE) OVER w AS mean_operating_expense, count(*) OVER w AS n_quarters
+  FROM ({income_statement_sql()}) WHERE operating_expense IS NOT NULL
+  WINDOW w AS (PARTITION BY ticker ORDER BY end_date ROWS BETWEEN 3 PRECEDING AND CURRENT ROW)
+), cash AS (SELECT ticker, end_date, cash FROM ({balance_sheet_sql()}) WHERE cash IS NOT NULL)
+SELECT c.ticker, c.end_date, c.cash, s.mean_operating_expense, s.n_quarters,
+       CASE WHEN s.mean_operating_expense > 0 THEN c.cash / s.mean_operating_expense END AS runway_quarters
+FROM cash c JOIN spend s ON c.ticker = s.ticker AND c.end_date = s.end_date
+"""
