@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.catalogue import BALANCE_CONCEPTS, FLOW_CONCEPTS
 from ledgerlake.operators import reconcile, statements
+from ledgerlake.plans.layers import publish_dataset
 from ledgerlake.sources.tables import read_table
 
 # The company charted by the history report: the one with the most filings.
@@ -19,15 +20,15 @@ def _income(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def income_statement(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The wide income table: six flow concepts per company and quarter end date."""
-    return _income(spark, base_dir)
+    """The wide income table: six flow concepts per company and quarter end date,
+    published as ``presentation.income_statement``."""
+    return publish_dataset(spark, _income(spark, base_dir), "presentation", "income_statement")
 
 
 def balance_sheet(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The balance series: four balances per company and balance date."""
-    raw = read_table(spark, base_dir, "raw_facts")
-    tags = read_table(spark, base_dir, "concept_tags")
-    return statements.balance_sheet(reconcile.clean_balances(raw, tags, BALANCE_CONCEPTS))
+    """The balance series: four balances per company and balance date,
+    published as ``presentation.balance_sheet``."""
+    return publish_dataset(spark, _balances(spark, base_dir), "presentation", "balance_sheet")
 
 
 def fill_gross_profit(spark: SparkSession, base_dir: str) -> DataFrame:
