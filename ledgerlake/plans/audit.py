@@ -71,7 +71,7 @@ def sort_facts(spark: SparkSession, base_dir: str) -> DataFrame:
     return ranked.select("position", *SORT_FACTS_ORDER)
 
 
-# Reference SQL: per-year pivot of kept flow frames with the derived Q4.
+# Expected-result SQL: per-year pivot of kept flow frames with the derived Q4.
 FLOW_YEARS_SQL = """
 WITH kept AS ({kept}), years AS (
   SELECT concept, ticker, frame_year,

@@ -60,7 +60,7 @@ def orphan_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return documents.orphan_documents(_docs(spark, base_dir), lines)
 
 
-# Reference SQL over fact_docs with DuckDB's JSON functions.
+# Expected-result SQL over fact_docs with DuckDB's JSON functions.
 VALID_DOCS_SQL = "SELECT * FROM fact_docs WHERE CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END"
 LATEST_DOCUMENTS_SQL = """
 SELECT cik, arg_max(doc_id, (fetched_at, doc_id)) FILTER (WHERE ok) AS doc_id,

@@ -113,7 +113,7 @@ def load_status(spark: SparkSession, base_dir: str) -> DataFrame:
                                    for n in ("watchlist", "ticker_map", "fact_docs", "raw_facts")])
 
 
-# Reference SQL: candidate facts of valid documents under resolved labels.
+# Expected-result SQL: candidate facts of valid documents under resolved labels.
 _CANDIDATES_SQL = """
 WITH labels AS ({labels}),
 cat AS (SELECT DISTINCT tag, concept FROM concept_tags WHERE catalogue = 'clean')

@@ -47,7 +47,7 @@ def ticker_map_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
     return lists.ticker_map_conflicts(read_table(spark, base_dir, "ticker_map"))
 
 
-# Reference SQL. Blanks are spaces, tabs, carriage returns and line feeds.
+# Expected-result SQL. Blanks are spaces, tabs, carriage returns and line feeds.
 _TRIM = "trim({c}, ' ' || chr(9) || chr(13) || chr(10))"
 _PAD = "CASE WHEN length({t}) >= 10 THEN {t} ELSE lpad({t}, 10, '0') END"
 TICKER_LINES_SQL = (

@@ -70,7 +70,7 @@ def gross_profit_series(spark: SparkSession, base_dir: str) -> DataFrame:
     return statements.metric_series(income, "ticker", "end_date", "gross_profit")
 
 
-# Reference SQL: the wide income table over the reconciled flow quarters.
+# Expected-result SQL: the wide income table over the reconciled flow quarters.
 INCOME_STATEMENT_SQL = """
 WITH clean AS ({clean}), pick AS (
   SELECT *, row_number() OVER (PARTITION BY concept, ticker, "end"
@@ -90,7 +90,7 @@ SELECT ticker, "end" AS end_date,
 FROM one GROUP BY ticker, "end"
 """
 
-# Reference SQL: the balance series over the reported balance quarters.
+# Expected-result SQL: the balance series over the reported balance quarters.
 BALANCE_SHEET_SQL = """
 WITH clean AS ({clean}), pick AS (
   SELECT *, row_number() OVER (PARTITION BY concept, ticker, "end"
@@ -105,7 +105,7 @@ SELECT ticker, "end" AS end_date,
 FROM one GROUP BY ticker, "end"
 """
 
-# Reference SQL: filled gross profit over a wide income table.
+# Expected-result SQL: filled gross profit over a wide income table.
 FILL_GROSS_PROFIT_SQL = """
 SELECT ticker, end_date, form, revenue, cost_of_revenue,
        COALESCE(gross_profit, revenue - cost_of_revenue) AS gross_profit,

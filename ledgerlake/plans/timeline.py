@@ -64,7 +64,7 @@ def revenue_reconciliation_diff(spark: SparkSession, base_dir: str) -> DataFrame
     return timeline.reconciliation_diff(clean, _timeline(spark, base_dir))
 
 
-# Reference SQL of the timeline over DuckDB's JSON functions.
+# Expected-result SQL of the timeline over DuckDB's JSON functions.
 TIMELINE_PIVOT_SQL = f"""
 WITH companies AS ({COMPANY_UNIVERSE_SQL}),
 tickers AS (SELECT DISTINCT ticker, cik FROM companies),

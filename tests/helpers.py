@@ -1,4 +1,4 @@
-"""Comparison of Spark results with reference SQL run by DuckDB, and small-table builders."""
+"""Comparison of Spark results with expected-result SQL run by DuckDB, and small-table builders."""
 
 from __future__ import annotations
 
