@@ -15,7 +15,13 @@ from pyspark.sql import DataFrame
 def spread_if_narrow(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """``df`` repartitioned round-robin to ``min_partitions`` (default: the
     session's default parallelism) only if it has fewer partitions than that."""
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    spark = df.sparkSession
+    try:
+        target = min_partitions or spark.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (remote clients) keep the scan's own layout.
+        return df
+    if current < target:
         return df.repartition(target)
     return df
