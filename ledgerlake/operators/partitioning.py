@@ -1,6 +1,7 @@
 """Input parallelism for CPU-heavy per-row work.
 
-Decoding JSON documents costs far more per byte than moving them. When a scan
+Decoding JSON documents, and sorting facts for the map-side group limit, cost
+more than moving the rows. When a scan
 yields fewer partitions than the cluster can run at once (a few large files,
 or files written as one row group), the rows are spread round-robin before the
 heavy work. When the input already has enough partitions, as with a large

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from ledgerlake.catalogue import ALL_CONCEPTS, BALANCE_CONCEPTS, FLOW_CONCEPTS, catalogue_tags
 from ledgerlake.functions.periods import frame_quarter, frame_year
 from ledgerlake.operators.joins import broadcast_if_bounded
+from ledgerlake.operators.partitioning import spread_if_narrow
 
 # Rank given to tags missing from the catalogue: after every listed tag.
 UNLISTED_RANK = 2**31 - 1
@@ -86,12 +87,13 @@ def kept_frames(raw: DataFrame, concept_tags: DataFrame, concepts: Sequence[str]
 
     Frames are parsed after the pick, on one row per frame; frames without a
     ``CY`` year are then ignored (each frame is its own group, so dropping them
-    late changes nothing).
+    late changes nothing). A scan narrower than the cluster (one large file) is
+    spread first so the map-side group limit runs on every core.
     """
     facts = raw.where(F.col("concept").isin(list(concepts))).select(
         "concept", "ticker", "tag", "frame", "val", "end", "filed", "form", "accn"
     )
-    best = pick_best_fact(rank_tags(facts, concept_tags))
+    best = pick_best_fact(rank_tags(spread_if_narrow(facts), concept_tags))
     return (
         best.withColumn("frame_year", frame_year("frame"))
         .where(F.col("frame_year").isNotNull())
