@@ -12,9 +12,9 @@ never used. Balances (instants) keep every reported Q1-Q4 and derive nothing.
 
 Plan shape: the pick-best step is a top-1 per (concept, ticker, frame) that
 Spark limits map-side before the shuffle, so repeated amendments of one hot
-company collapse before they move. The per-year step then shuffles only kept frames and emits the kept
-quarters and the derived Q4 of a year in one pass with ``inline``, so the kept
-rows are never scanned twice or self-joined.
+company collapse before they move. The per-year step then shuffles only kept
+frames and emits the kept quarters and the derived Q4 of a year in one pass
+with ``inline``, so the kept rows are never scanned twice or self-joined.
 """
 
 from __future__ import annotations
