@@ -14,15 +14,15 @@ CASES = [
     (statements.income_dashboard, statements.income_dashboard_sql),
     (quality.quality_summary, quality.quality_summary_sql),
     (audit.incomplete_years, audit.incomplete_years_sql),
-    (lambda s, d: audit.restated_frames(s, d), lambda: audit.RESTATED_FRAMES_SQL),
-    (lambda s, d: audit.duplicate_raw_rows(s, d), lambda: audit.DUPLICATE_RAW_ROWS_SQL),
-    (lambda s, d: lists.ticker_map_conflicts(s, d), lambda: lists.TICKER_MAP_CONFLICTS_SQL),
-    (lambda s, d: lists.company_universe(s, d), lambda: lists.COMPANY_UNIVERSE_SQL),
-    (lambda s, d: documents.parse_company_facts(s, d), lambda: documents.PARSE_COMPANY_FACTS_SQL),
-    (lambda s, d: documents.well_formed_series(s, d), lambda: documents.WELL_FORMED_SERIES_SQL),
-    (lambda s, d: timeline.revenue_timeline(s, d), lambda: timeline.REVENUE_TIMELINE_SQL),
-    (lambda s, d: ingest.load_status(s, d), lambda: ingest.LOAD_STATUS_SQL),
-    (lambda s, d: ingest.merge_dropped_facts(s, d), lambda: ingest.MERGE_DROPPED_FACTS_SQL),
+    (audit.restated_frames, lambda: audit.RESTATED_FRAMES_SQL),
+    (audit.duplicate_raw_rows, lambda: audit.DUPLICATE_RAW_ROWS_SQL),
+    (lists.ticker_map_conflicts, lambda: lists.TICKER_MAP_CONFLICTS_SQL),
+    (lists.company_universe, lambda: lists.COMPANY_UNIVERSE_SQL),
+    (documents.parse_company_facts, lambda: documents.PARSE_COMPANY_FACTS_SQL),
+    (documents.well_formed_series, lambda: documents.WELL_FORMED_SERIES_SQL),
+    (timeline.revenue_timeline, lambda: timeline.REVENUE_TIMELINE_SQL),
+    (ingest.load_status, lambda: ingest.LOAD_STATUS_SQL),
+    (ingest.merge_dropped_facts, lambda: ingest.MERGE_DROPPED_FACTS_SQL),
 ]
 
 
