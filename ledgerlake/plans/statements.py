@@ -223,3 +223,22 @@ SELECT c.ticker, c.end_date, c.cash, s.mean_operating_expense, s.n_quarters,
        CASE WHEN s.mean_operating_expense > 0 THEN c.cash / s.mean_operating_expense END AS runway_quarters
 FROM cash c JOIN spend s ON c.ticker = s.ticker AND c.end_date = s.end_date
 """
+
+
+def revenue_growth(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean revenue per company and quarter against the same quarter a year earlier."""
+    raw = read_table(spark, base_dir, "raw_facts")
+    tags = read_table(spark, base_dir, "concept_tags")
+    return statements.year_over_year(reconcile.clean_concept(raw, tags, "revenue"))
+
+
+def revenue_growth_sql() -> str:
+    from ledgerlake.plans.clean import clean_concept_sql
+
+    return f"""
+WITH r AS ({clean_concept_sql('revenue')}),
+p AS (SELECT ticker, frame_year, frame_quarter, max(val) AS prior FROM r GROUP BY ALL)
+SELECT r.ticker, r.frame_year, r.frame_quarter, r.val AS revenue, p.prior AS prior_revenue,
+       CASE WHEN p.prior > 0 THEN r.val::DOUBLE / p.prior::DOUBLE - 1 END AS growth
+FROM r LEFT JOIN p ON r.ticker = p.ticker AND r.frame_quarter = p.frame_quarter AND p.frame_year = r.frame_year - 1
+"""

@@ -4,7 +4,7 @@ from ledgerlake.plans import statements
 from tests.helpers import assert_same
 
 JOBS = [
-    "balance_ratios", "gross_margin_series", "cash_runway",
+    "balance_ratios", "gross_margin_series", "cash_runway", "revenue_growth",
     "income_statement", "balance_sheet", "fill_gross_profit", "income_dashboard", "annual_income_10k",
     "ticker_history", "distinct_tickers", "net_income_series", "gross_profit_series",
 ]
