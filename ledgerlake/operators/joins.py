@@ -32,10 +32,14 @@ class Dimension:
         return F.broadcast(d) if self.small else d
 
 
-def bounded_dimension(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, materialize: bool = False) -> Dimension:
+def bounded_dimension(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, materialize: bool = False,
+                      bound_by: DataFrame | None = None) -> Dimension:
     """Check that ``df`` holds at most ``max_rows`` rows; the check reads at most ``max_rows + 1``.
 
-    With ``materialize`` the rows are first written with ``checkpoint()`` to the
+    ``bound_by`` is a stored table ``df`` is derived from without multiplying
+    rows (filters, projections, de-duplication, lookups on a unique key): its
+    row count bounds ``df``'s and is read from a plain scan. With
+    ``materialize`` the rows are first written with ``checkpoint()`` to the
     session's shared checkpoint folder, so an expensive dimension is computed
     once for the check and the joins. Above the bound the dimension joins by
     shuffle instead of exhausting executor memory.
@@ -43,10 +47,12 @@ def bounded_dimension(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, materia
     if materialize:
         checkpoint_root(df.sparkSession)
         df = df.checkpoint(eager=True)
-    n = df.limit(max_rows + 1).count()
+    counted = df if bound_by is None else bound_by
+    n = counted.limit(max_rows + 1).count()
     return Dimension(df, n <= max_rows)
 
 
-def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, materialize: bool = False) -> DataFrame:
+def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, materialize: bool = False,
+                         bound_by: DataFrame | None = None) -> DataFrame:
     """``df`` as a join side, marked for broadcast only when it holds at most ``max_rows`` rows."""
-    return bounded_dimension(df, max_rows, materialize).side()
+    return bounded_dimension(df, max_rows, materialize, bound_by).side()

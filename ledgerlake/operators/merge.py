@@ -37,7 +37,8 @@ def document_facts(docs: DataFrame, labels: Dimension, concept_tags: DataFrame,
         "doc_id", "cik", "fetched_at", decode("body")["facts"][US_GAAP].alias("tags")
     )
     labelled = tags_of.join(labels.side("cik", "ticker"), "cik")
-    catalogue = broadcast_if_bounded(catalogue_tags(concept_tags, "clean").select("tag", "concept"))
+    catalogue = broadcast_if_bounded(catalogue_tags(concept_tags, "clean").select("tag", "concept"),
+                                     bound_by=concept_tags)
     tag_rows = explode_tags(labelled, ["doc_id", "fetched_at", "ticker"]).join(catalogue, "tag")
     facts = tag_rows.select(
         "doc_id", "fetched_at", "concept", "ticker", "tag",

@@ -40,7 +40,9 @@ def rank_tags(raw: DataFrame, concept_tags: DataFrame, catalogue: str = "clean")
 
     A left join, so unlisted tags survive and rank last instead of vanishing.
     """
-    ranks = broadcast_if_bounded(catalogue_tags(concept_tags, catalogue).select("concept", "tag", "tag_rank"))
+    ranks = broadcast_if_bounded(
+        catalogue_tags(concept_tags, catalogue).select("concept", "tag", "tag_rank"), bound_by=concept_tags
+    )
     return raw.join(ranks, ["concept", "tag"], "left")
 
 

@@ -37,7 +37,8 @@ def timeline_facts(docs: DataFrame, companies: Dimension, concept_tags: DataFram
     ``companies`` maps ticker to cik. A (ticker, tag) series is kept only when
     each of the nine fact fields occurs in some fact of it.
     """
-    ranks = broadcast_if_bounded(catalogue_tags(concept_tags, "timeline").select("tag", "tag_rank"))
+    ranks = broadcast_if_bounded(catalogue_tags(concept_tags, "timeline").select("tag", "tag_rank"),
+                                 bound_by=concept_tags)
     latest = latest_taxonomy(docs).join(companies.side("ticker", "cik", distinct=True), "cik")
     tags = explode_tags(latest, ["ticker"]).join(ranks, "tag")
     series = tags.select("ticker", "tag", "tag_rank", framed_unit_facts(F.col("units"), unit).alias("facts"))
@@ -109,13 +110,15 @@ def unpivot_periods(pivot: DataFrame) -> DataFrame:
     return pivot.select("ticker", "frame_year", F.inline(rows))
 
 
-def revenue_timeline(docs: DataFrame, companies: DataFrame, concept_tags: DataFrame) -> DataFrame:
+def revenue_timeline(docs: DataFrame, companies: DataFrame, concept_tags: DataFrame,
+                     bound_by: DataFrame | None = None) -> DataFrame:
     """Quarterly and annual revenue with start, end, duration and company name.
 
-    ``companies`` holds (ticker, company, cik) of the listed companies. Rows
-    lacking a value, start or end are dropped.
+    ``companies`` holds (ticker, company, cik) of the listed companies;
+    ``bound_by`` is the stored list they come from, whose row count bounds
+    theirs. Rows lacking a value, start or end are dropped.
     """
-    universe = bounded_dimension(companies)
+    universe = bounded_dimension(companies, bound_by=bound_by)
     frames = coalesce_by_priority(timeline_facts(docs, universe, concept_tags))
     long = unpivot_periods(pivot_periods(frames))
     complete = long.where(
@@ -124,9 +127,10 @@ def revenue_timeline(docs: DataFrame, companies: DataFrame, concept_tags: DataFr
     return complete.join(universe.side("ticker", "company"), "ticker").select(*TIMELINE_COLUMNS)
 
 
-def revenue_wide_by_year(docs: DataFrame, companies: DataFrame, concept_tags: DataFrame) -> DataFrame:
+def revenue_wide_by_year(docs: DataFrame, companies: DataFrame, concept_tags: DataFrame,
+                         bound_by: DataFrame | None = None) -> DataFrame:
     """Revenue per listed company and calendar year in wide form, Q4 derived."""
-    universe = bounded_dimension(companies)
+    universe = bounded_dimension(companies, bound_by=bound_by)
     return wide_by_year(pivot_periods(coalesce_by_priority(timeline_facts(docs, universe, concept_tags))))
 
 

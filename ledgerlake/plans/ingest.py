@@ -41,11 +41,16 @@ def quarantine(docs: DataFrame, store_path: str, load_id: str) -> str:
 
 
 def load_documents(spark: SparkSession, docs: DataFrame, labels: DataFrame, concept_tags: DataFrame,
-                   store_path: str, load_id: str | None = None) -> tuple[str, DataFrame, str]:
-    """Merge the documents' candidate facts into the store; returns (load id, added rows, quarantine folder)."""
+                   store_path: str, load_id: str | None = None,
+                   labels_bound: DataFrame | None = None) -> tuple[str, DataFrame, str]:
+    """Merge the documents' candidate facts into the store; returns (load id, added rows, quarantine folder).
+
+    ``labels`` maps cik to ticker; ``labels_bound`` is the stored list they come
+    from (watchlist or ticker map), whose row count bounds theirs.
+    """
     load_id = load_id or store.new_load_id()
     q = quarantine(docs, store_path, load_id)
-    dim = bounded_dimension(labels)
+    dim = bounded_dimension(labels, bound_by=labels_bound)
     candidates = merge.document_facts(docs, dim, concept_tags)
     added = merge.merge_candidates(candidates, store.read_store(spark, store_path), dim)
     staged = store.stage(added, store_path, load_id)
@@ -62,7 +67,7 @@ def ingest_company_facts(spark: SparkSession, docs: DataFrame, watchlist: DataFr
     resolved.where(~F.col("resolved")).select("ticker").write.mode("errorifexists").parquet(unresolved_path)
     lists.log_unresolved(resolved)
     labels = resolved.where(F.col("resolved")).select("cik", "ticker")
-    load_id, added, q = load_documents(spark, docs, labels, concept_tags, store_path, load_id)
+    load_id, added, q = load_documents(spark, docs, labels, concept_tags, store_path, load_id, watchlist)
     return LoadResult(load_id, added, q, unresolved_path)
 
 
@@ -70,7 +75,7 @@ def merge_raw_facts(spark: SparkSession, docs: DataFrame, ticker_map: DataFrame,
                     store_path: str) -> LoadResult:
     """Merge every landed document under each ticker whose current cik is the document's."""
     labels = lists.read_ticker_map(ticker_map).select("cik", "ticker")
-    load_id, added, q = load_documents(spark, docs, labels, concept_tags, store_path)
+    load_id, added, q = load_documents(spark, docs, labels, concept_tags, store_path, labels_bound=ticker_map)
     return LoadResult(load_id, added, q, None)
 
 
@@ -78,7 +83,7 @@ def find_dropped_facts(docs: DataFrame, watchlist: DataFrame, ticker_map: DataFr
                        raw: DataFrame) -> DataFrame:
     """Watchlist facts whose filing key is stored but whose period or value no stored row holds."""
     resolved = lists.resolve_tickers(lists.watchlist_tickers(watchlist), lists.read_ticker_map(ticker_map))
-    labels = bounded_dimension(resolved.where(F.col("resolved")).select("cik", "ticker"))
+    labels = bounded_dimension(resolved.where(F.col("resolved")).select("cik", "ticker"), bound_by=watchlist)
     return merge.dropped_facts(merge.document_facts(docs, labels, concept_tags), raw, labels)
 
 

@@ -24,7 +24,7 @@ def _companies(spark: SparkSession, base_dir: str) -> DataFrame:
 def _timeline(spark: SparkSession, base_dir: str) -> DataFrame:
     return timeline.revenue_timeline(
         read_table(spark, base_dir, "fact_docs"), _companies(spark, base_dir),
-        read_table(spark, base_dir, "concept_tags"),
+        read_table(spark, base_dir, "concept_tags"), bound_by=read_table(spark, base_dir, "company_list"),
     )
 
 
@@ -37,7 +37,7 @@ def revenue_wide_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
     """Timeline revenue per company and year, one column per period."""
     return timeline.revenue_wide_by_year(
         read_table(spark, base_dir, "fact_docs"), _companies(spark, base_dir),
-        read_table(spark, base_dir, "concept_tags"),
+        read_table(spark, base_dir, "concept_tags"), bound_by=read_table(spark, base_dir, "company_list"),
     )
 
 
