@@ -8,7 +8,6 @@ are not valid JSON, and record unresolved watchlist tickers.
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,8 +20,6 @@ from ledgerlake.plans.lists import READ_TICKER_MAP_SQL, RESOLVE_WATCHLIST_SQL
 from ledgerlake.sources import documents, lists, store
 from ledgerlake.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
 
 @dataclass
 class LoadResult:
