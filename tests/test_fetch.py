@@ -5,6 +5,10 @@ import json
 from ledgerlake.sources import fetch
 
 
+# A made-up agent string and addresses on reserved example domains; nothing is sent anywhere.
+AGENT = "made-up-agent test@example.invalid"
+
+
 class FlakyTransport:
     """Fails the first call per address, then returns a small document."""
 
@@ -12,7 +16,7 @@ class FlakyTransport:
         self.fail_ciks = set(fail_ciks)
 
     def __call__(self, url, headers, timeout):
-        assert headers["User-Agent"] == "made-up-agent test@example.invalid"
+        assert headers["User-Agent"] == AGENT
         cik = url.split("CIK")[1][:10]
         if cik in self.fail_ciks:
             raise TimeoutError("made-up timeout")
@@ -29,7 +33,7 @@ def requests_df(spark):
 def test_fetch_lands_documents_and_reports_failures(spark, tmp_path):
     landing = str(tmp_path / "landing")
     out = fetch.fetch_company_facts(
-        spark, requests_df(spark), landing, "made-up-agent test@example.invalid",
+        spark, requests_df(spark), landing, AGENT,
         transport=FlakyTransport(fail_ciks={"0000000007"}), partitions=2, requests_per_second=1000,
         retries=2, retry_wait=0.0,
     )
@@ -51,7 +55,7 @@ def test_mirror_transport_reads_folder_layout(tmp_path):
 
 def test_not_found_is_not_retried(spark, tmp_path):
     out = fetch.fetch_company_facts(
-        spark, requests_df(spark), str(tmp_path / "landing"), "made-up-agent test@example.invalid",
+        spark, requests_df(spark), str(tmp_path / "landing"), AGENT,
         transport=fetch.MirrorTransport(str(tmp_path / "empty-mirror")), partitions=2, requests_per_second=None,
         retries=3, retry_wait=0.0,
     )

@@ -78,6 +78,7 @@ def test_unusable_documents_load_nothing(spark, inputs, tmp_path):
         doc(3, "0000000042", eur),
         doc(4, "0000000042", {"us-gaap": {"Revenues": {"units": {"USD": []}}}}),
         doc(5, "0000000042", unframed),
+        # Deliberately truncated JSON, made up for the test.
         doc(6, "0000000042", None, body='{"cik": 42, "facts": {"us-gaap": {"Reven'),
     ]
     result = load(spark, inputs, path, docs)

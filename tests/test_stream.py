@@ -22,6 +22,7 @@ def test_stream_resumes_and_equals_batch(spark, tmp_path):
     tags = default_catalogue(spark)
     first = [(1, "0000000042", dt.datetime(2024, 1, 1), body(("x1", "CY2021", 5), ("x1", "CY2022", 6)))]
     second = [(2, "0000000042", dt.datetime(2024, 2, 1), body(("x1", "CY2022", 9), ("x2", "CY2022", 7))),
+              # Deliberately truncated JSON, made up for the test.
               (3, "0000000042", dt.datetime(2024, 2, 2), '{"cik": 42, "facts": ')]
     landing, raw, cp = str(tmp_path / "landing"), str(tmp_path / "raw"), str(tmp_path / "cp")
 
