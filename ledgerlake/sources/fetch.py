@@ -132,12 +132,15 @@ def _fetch_rows(transport, user_agent: str, timeout: float, retries: int, retry_
 
 def fetch_company_facts(spark: SparkSession, requests: DataFrame, landing: str, user_agent: str,
                         transport=None, partitions: int = 8, requests_per_second: float | None = 6.0,
-                        timeout: float = 30.0, retries: int = 3, retry_wait: float = 5.0) -> DataFrame:
+                        timeout: float = 30.0, retries: int = 3, retry_wait: float = 5.0,
+                        strict: bool = False) -> DataFrame:
     """Fetch each distinct cik of ``requests`` (ticker, cik, url) and land the documents.
 
     Returns one row per requested ticker: ticker, cik, url, outcome, doc_id,
     fetched_at, attempts, n_bytes and error, read back from the landed files.
     ``requests_per_second`` of None sets no budget (for mirrors on a file system).
+    With ``strict``, the job fails after landing when any request failed once
+    its retries were used up (the landed documents stay in place).
     """
     transport = transport or HttpTransport()
     run = f"{landing.rstrip('/')}/run-{uuid.uuid4().hex[:12]}"
@@ -148,6 +151,11 @@ def fetch_company_facts(spark: SparkSession, requests: DataFrame, landing: str,
     )
     fetched.write.mode("errorifexists").partitionBy("outcome").parquet(run)
     landed = spark.read.parquet(run)
+    if strict:
+        failed = landed.where(F.col("outcome") == "failed").select("url", "error").limit(20).collect()
+        if failed:
+            detail = "; ".join(f"{r.url}: {r.error}" for r in failed)
+            raise RuntimeError(f"company-facts requests failed after retries: {detail}")
     return requests.select("ticker", "cik").join(landed.drop("body", "url"), "cik", "left").join(
         requests.select("ticker", "url"), "ticker"
     ).select(

@@ -60,3 +60,71 @@ def test_not_found_is_not_retried(spark, tmp_path):
         retries=3, retry_wait=0.0,
     )
     assert {(r.outcome, r.attempts) for r in out.collect()} == {("failed", 1)}
+
+
+class RecordingTransport:
+    """Returns a fixed made-up body and records every request."""
+
+    body = b'{"cik": 875320, "entityName": "Made Up Pharmaceuticals", "facts": {}}'
+
+    def __init__(self):
+        self.calls = []
+
+    def __call__(self, url, headers, timeout):
+        self.calls.append((url, headers["User-Agent"]))
+        return self.body
+
+
+def test_one_request_per_company_and_body_unchanged(spark, tmp_path):
+    from ledgerlake.sources import lists
+
+    watchlist = spark.createDataFrame([(1, "VRTX")], "entry_id long, ticker string")
+    ticker_map = spark.createDataFrame([(1, "vrtx", "875320")], "line_no long, ticker string, cik string")
+    requests = lists.company_facts_urls(
+        lists.resolve_tickers(lists.watchlist_tickers(watchlist), lists.read_ticker_map(ticker_map)))
+    landing = str(tmp_path / "landing")
+    # A transport object runs inside the task here (local mode), so its record is not visible afterwards;
+    # the landed file is the evidence that counts.
+    out = fetch.fetch_company_facts(spark, requests, landing, AGENT, transport=RecordingTransport(),
+                                    partitions=1, requests_per_second=None)
+    row = out.collect()[0]
+    assert row.url == "https://data.sec.gov/api/xbrl/companyfacts/CIK0000875320.json"
+    assert (row.outcome, row.attempts) == ("landed", 1)
+    run = [p for p in (tmp_path / "landing").iterdir()][0]
+    landed = spark.read.parquet(str(run / "outcome=landed")).collect()
+    assert [d.body.encode() for d in landed] == [RecordingTransport.body]
+
+
+class FailingTransport:
+    """Raises one made-up failure kind for every request."""
+
+    def __init__(self, kind):
+        self.kind = kind
+
+    def __call__(self, url, headers, timeout):
+        import urllib.error
+
+        if self.kind == "http":
+            raise urllib.error.HTTPError(url, 500, "made-up server error", {}, None)
+        if self.kind == "timeout":
+            raise TimeoutError("made-up timeout")
+        return fetch.HttpTransport()("not a valid address", headers, timeout)
+
+
+def test_invalid_address_http_error_and_timeout_fail_after_retries(spark, tmp_path):
+    for kind in ("invalid", "http", "timeout"):
+        out = fetch.fetch_company_facts(
+            spark, requests_df(spark).where("ticker = 'BBB'"), str(tmp_path / kind), AGENT,
+            transport=FailingTransport(kind), partitions=1, requests_per_second=None, retries=2, retry_wait=0.0)
+        row = out.collect()[0]
+        assert (row.outcome, row.attempts) == ("failed", 3), kind
+
+
+def test_strict_fetch_raises_after_retries(spark, tmp_path):
+    import pytest
+
+    with pytest.raises(RuntimeError, match="failed after retries"):
+        fetch.fetch_company_facts(
+            spark, requests_df(spark).where("ticker = 'BBB'"), str(tmp_path / "strict"), AGENT,
+            transport=FailingTransport("timeout"), partitions=1, requests_per_second=None, retries=1,
+            retry_wait=0.0, strict=True)

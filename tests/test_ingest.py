@@ -85,3 +85,14 @@ def test_unusable_documents_load_nothing(spark, inputs, tmp_path):
     assert result.added.count() == 0
     assert [r.doc_id for r in spark.read.parquet(result.quarantine_path).collect()] == [6]
     assert [r.ticker for r in spark.read.parquet(result.unresolved_path).collect()] == ["ZZZ"]
+
+
+def test_two_revenue_tags_load_two_rows(spark, inputs, tmp_path):
+    facts = {"us-gaap": {
+        tag: {"units": {"USD": [{"start": "2022-01-01", "end": "2022-12-31", "val": v, "accn": "x9", "fy": 2022,
+                                 "fp": "FY", "form": "10-K", "filed": "2023-02-01", "frame": "CY2022"}]}}
+        for tag, v in (("Revenues", 10), ("SalesRevenueNet", 11))
+    } | {"Goodwill": {"units": {"USD": [{"end": "2022-12-31", "val": 1, "accn": "x9", "frame": "CY2022Q4I"}]}}}}
+    rows = load(spark, inputs, str(tmp_path / "raw"), [doc(1, "0000000042", facts)]).added.collect()
+    assert sorted((r.ticker, r.concept, r.tag) for r in rows) == [
+        ("AAA", "revenue", "Revenues"), ("AAA", "revenue", "SalesRevenueNet")]
