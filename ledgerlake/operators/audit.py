@@ -84,15 +84,27 @@ def winning_tags(raw: DataFrame, concept_tags: DataFrame) -> DataFrame:
 
 
 def restated_frames(raw: DataFrame) -> DataFrame:
-    """Periods reported under one tag with several values, with the first and latest value."""
-    g = raw.groupBy("concept", "ticker", "tag", "frame").agg(
+    """Periods reported under one tag with several values, with the first and latest value.
+
+    Rows are first combined per (period, filing, value), keeping the earliest
+    and latest filing date; this map-side pre-aggregation collapses repeated
+    rows and repeated comparatives before anything is counted. The exact
+    distinct counts then run on the combined rows.
+    """
+    keys = ["concept", "ticker", "tag", "frame"]
+    per_value = raw.groupBy(*keys, "accn", "val").agg(
+        F.min("filed").alias("first_filed"), F.max("filed").alias("last_filed")
+    )
+    g = per_value.groupBy(*keys).agg(
         F.countDistinct("accn").alias("n_filings"),
         F.countDistinct("val").alias("n_values"),
-        F.min_by(F.struct("val", "filed"), F.struct("filed", "accn", "val")).alias("first"),
-        F.max_by(F.struct("val", "filed"), F.struct("filed", "accn", "val")).alias("last"),
+        F.min_by(F.struct("val", F.col("first_filed").alias("filed")),
+                 F.struct("first_filed", "accn", "val")).alias("first"),
+        F.max_by(F.struct("val", F.col("last_filed").alias("filed")),
+                 F.struct("last_filed", "accn", "val")).alias("last"),
     )
     return g.where(F.col("n_values") > 1).select(
-        "concept", "ticker", "tag", "frame", "n_filings", "n_values",
+        *keys, "n_filings", "n_values",
         F.col("first.val").alias("first_val"), F.col("first.filed").alias("first_filed"),
         F.col("last.val").alias("last_val"), F.col("last.filed").alias("last_filed"),
         (F.col("last.val") - F.col("first.val")).alias("change"),
