@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ledgerlake.catalogue import FLOW_CONCEPTS
 from ledgerlake.functions.periods import frame_year
 from ledgerlake.operators.reconcile import (
-    best_fact_order,
+    UNLISTED_RANK,
     derived_q4,
     kept_frames,
     rank_tags,
@@ -69,12 +69,22 @@ def reported_vs_derived_q4(raw: DataFrame, concept_tags: DataFrame) -> DataFrame
 
 
 def winning_tags(raw: DataFrame, concept_tags: DataFrame) -> DataFrame:
-    """Per (concept, ticker, frame): the kept tag and rank, competing rows and tags, and fallback."""
-    ranked = rank_tags(raw.select("concept", "ticker", "frame", "tag", "filed", "accn", "val"), concept_tags)
+    """Per (concept, ticker, frame): the kept tag and rank, competing rows and tags, and fallback.
+
+    Rows are first aggregated per tag (row count and the tag's best filing by
+    filed, accn, val), which pre-aggregates map-side; the per-frame step then
+    picks the best tag by rank and that filing, and counts tags as per-tag rows,
+    so no distinct count is needed.
+    """
+    per_tag = raw.groupBy("concept", "ticker", "frame", "tag").agg(
+        F.count(F.lit(1)).alias("n"), F.max(F.struct("filed", "accn", "val")).alias("best")
+    )
+    ranked = rank_tags(per_tag, concept_tags)
+    order = F.struct((-F.coalesce(F.col("tag_rank"), F.lit(UNLISTED_RANK))).alias("neg_rank"), "best")
     g = ranked.groupBy("concept", "ticker", "frame").agg(
-        F.max_by(F.struct("tag", "tag_rank"), best_fact_order()).alias("kept"),
-        F.count(F.lit(1)).alias("n_candidates"),
-        F.countDistinct("tag").alias("n_tags"),
+        F.max_by(F.struct("tag", "tag_rank"), order).alias("kept"),
+        F.sum("n").alias("n_candidates"),
+        F.count(F.lit(1)).alias("n_tags"),
     )
     rank = F.col("kept.tag_rank")
     return g.select(

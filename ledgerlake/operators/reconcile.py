@@ -46,21 +46,6 @@ def rank_tags(raw: DataFrame, concept_tags: DataFrame, catalogue: str = "clean")
     return raw.join(ranks, ["concept", "tag"], "left")
 
 
-def best_fact_order(rank: Column | str = "tag_rank") -> Column:
-    """Sort key whose maximum is the preferred fact of a group.
-
-    Lowest rank first (null rank last), then latest filed, greatest accn, greatest val;
-    a null filed, accn or val loses to any value.
-    """
-    r = F.col(rank) if isinstance(rank, str) else rank
-    return F.struct(
-        (-F.coalesce(r, F.lit(UNLISTED_RANK))).alias("neg_rank"),
-        F.col("filed").alias("o_filed"),
-        F.col("accn").alias("o_accn"),
-        F.col("val").alias("o_val"),
-    )
-
-
 def best_fact_window(keys: Sequence[str]) -> Window:
     """Window over ``keys`` ordering facts best first.
 
