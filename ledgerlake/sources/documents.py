@@ -170,10 +170,14 @@ def tag_usage(docs: DataFrame, concept_tags: DataFrame) -> DataFrame:
     """Per (tag, unit) of the latest documents: companies, facts, framed facts, catalogue membership."""
     tags = explode_tags(latest_taxonomy(docs), ["cik"])
     units = tags.select("cik", "tag", F.explode("units").alias("unit", "facts")).where(_size0(F.col("facts")) > 0)
-    usage = units.groupBy("tag", "unit").agg(
-        F.countDistinct("cik").alias("n_companies"),
-        F.sum(_size0(F.col("facts"))).cast("bigint").alias("n_facts"),
-        F.sum(_size0(F.filter("facts", lambda f: f["frame"].isNotNull()))).cast("bigint").alias("n_framed"),
+    per_company = units.groupBy("tag", "unit", "cik").agg(
+        F.sum(_size0(F.col("facts"))).cast("bigint").alias("n"),
+        F.sum(_size0(F.filter("facts", lambda f: f["frame"].isNotNull()))).cast("bigint").alias("framed"),
+    )
+    usage = per_company.groupBy("tag", "unit").agg(
+        F.count(F.lit(1)).alias("n_companies"),
+        F.sum("n").alias("n_facts"),
+        F.sum("framed").alias("n_framed"),
     )
     listed = concept_tags.select("tag").distinct().withColumn("in_catalogue", F.lit(True))
     return usage.join(listed, "tag", "left").select(
