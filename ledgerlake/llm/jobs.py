@@ -37,13 +37,14 @@ def piece_model(folder: str | None = None) -> bytes:
 
 def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Token count of every document, with digests of its ids and of the text they decode to."""
-    model = piece_model()
-    ids = read_table(spark, base_dir, "documents").select("doc_id", piece_codec.encode(F.col("text"), model, end=True).alias("ids"))
-    return ids.select("doc_id", "ids", piece_codec.decode(F.col("ids"), model).alias("decoded")).select(
+    texts = read_table(spark, base_dir, "documents").select(
+        "doc_id", piece_codec.encode_and_decode(F.col("text"), piece_model(), end=True).alias("coded")
+    )
+    return texts.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.size("coded.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("coded.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("coded.text", 256).alias("decoded_sha256"),
     )
 
 

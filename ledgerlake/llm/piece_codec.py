@@ -29,8 +29,8 @@ from sentencepiece import SentencePieceProcessor
 
 SPACE = "▁"
 # Entries that a worker keeps of segments and of tested pairs before it starts afresh.
-CACHED_SEGMENTS = 700_000
-CACHED_PAIRS = 2_000_000
+CACHED_SEGMENTS = 500_000
+CACHED_PAIRS = 1_000_000
 
 codecs.register_error("replace_each_byte", lambda e: ("�", e.start + 1))
 
@@ -64,6 +64,8 @@ class PieceCodec:
         self.byte_ids = {int(self.pieces[i][3:5], 16): i for i in range(size) if library.is_byte(i)}
         if len(self.byte_ids) != 256:
             raise ValueError("the model needs byte fallback pieces")
+        if special[0] is False or size > 1 << 20:
+            raise ValueError("the model needs a special piece of id 0 and at most 2**20 pieces")
         self.raw = [
             bytes([int(piece[3:5], 16)]) if library.is_byte(i)
             else b"" if library.is_control(i)
@@ -71,6 +73,7 @@ class PieceCodec:
             else piece.replace(SPACE, " ").encode()
             for i, piece in enumerate(self.pieces)
         ]
+        self.neighbours = {piece[k : k + 2] for piece in self.scores for k in range(len(piece) - 1)}
         self.automaton = ahocorasick.Automaton()
         for i, piece in enumerate(self.pieces):
             if not special[i] and self._merge(piece) == [piece]:
@@ -94,27 +97,30 @@ class PieceCodec:
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
         return parts
 
-    def _stay_apart(self, pair: tuple[int, int]) -> bool:
-        left, right = self.pieces[pair[0]], self.pieces[pair[1]]
-        return self._merge(left + right) == [left, right]
+    def _stay_apart(self, pair: int) -> bool:
+        """Whether merging the two pieces' text gives back just these pieces."""
+        left, right = self.pieces[pair >> 20], self.pieces[pair & 0xFFFFF]
+        if left[-1] + right[0] not in self.neighbours:
+            return True
+        return left + right not in self.scores and self._merge(left + right) == [left, right]
 
     def encode_segment(self, segment: str) -> list[int]:
-        last: list[tuple[int, int] | None] = [None] * (len(segment) + 1)
+        # The last token of each prefix by its last character; zero, also in the spare place for the start, is none.
+        last = [0] * (len(segment) + 1)
         apart = self.apart
-        for end, match in self.automaton.iter(segment):
-            end += 1
-            if last[end] is None:
-                before = last[end - match[1]]
+        for end, (token, size) in self.automaton.iter(segment):
+            if not last[end]:
+                before = last[end - size]
                 # Nothing merges with a character outside the vocabulary, so any piece may follow it.
-                if before is None or apart[before[0], match[0]]:
-                    last[end] = match
-        ids, at = [], len(segment)
-        while at:
+                if not before or apart[before << 20 | token]:
+                    last[end] = token
+        ids, at = [], len(segment) - 1
+        while at >= 0:
             if last[at]:
-                ids.append(last[at][0])
-                at -= last[at][1]
+                ids.append(last[at])
+                at -= len(self.pieces[last[at]])
             else:
-                ids += [self.byte_ids[b] for b in reversed(segment[at - 1].encode())]
+                ids += [self.byte_ids[b] for b in reversed(segment[at].encode())]
                 at -= 1
         return ids[::-1]
 
@@ -137,25 +143,41 @@ def codec(model: bytes) -> PieceCodec:
     return PieceCodec(model)
 
 
+def _id_lists(rows: list[bytes]) -> pa.Array:
+    offsets = np.cumsum([0, *(len(row) // 4 for row in rows)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(rows), np.int32)))
+
+
 def encode(text: Column, model: bytes, end: bool = False) -> Column:
     """The piece ids of each text as an array; ``model`` holds the bytes of the model file."""
 
     @F.arrow_udf("array<int>")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            rows = [codec(model).encode(t, end) for t in batch.to_pylist()]
-            offsets = np.cumsum([0, *(len(r) // 4 for r in rows)], dtype=np.int32)
-            yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(rows), np.int32)))
+            yield _id_lists([codec(model).encode(text.as_py(), end) for text in batch])
 
     return ids(text)
 
 
+def encode_and_decode(text: Column, model: bytes, end: bool = False) -> Column:
+    """A struct of each text's piece ids and the text that these decode to, in one pass."""
+
+    @F.arrow_udf("struct<ids: array<int>, text: string>")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            ids = [codec(model).encode(text.as_py(), end) for text in batch]
+            texts = [codec(model).decode(array("i", row)) for row in ids]
+            yield pa.StructArray.from_arrays([_id_lists(ids), pa.array(texts, pa.string())], ["ids", "text"])
+
+    return both(text)
+
+
 def decode(ids: Column, model: bytes) -> Column:
     """The text of each array of piece ids; null arrays give an empty text."""
 
     @F.arrow_udf("string")
     def text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield pa.array([codec(model).decode(row or []) for row in batch.to_pylist()], pa.string())
+            yield pa.array([codec(model).decode(row.as_py() or []) for row in batch], pa.string())
 
     return text(ids)
