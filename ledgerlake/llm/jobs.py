@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import html_text, piece_codec, toxicity, url_rules, warc
+from ledgerlake.llm import contamination, html_text, piece_codec, repeats, simhash, toxicity, url_rules, warc
 from ledgerlake.session import work_dir
 from ledgerlake.sources.tables import read_table
 
@@ -99,3 +99,35 @@ def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("type").alias("record_type"),
         F.col("original").alias("refers_to"),
     )
+
+
+def deduplicated_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of each document without passages of 50 words that an earlier one has."""
+    docs = read_table(spark, base_dir, "documents").select(F.col("doc_id").alias("id"), "text")
+    return repeats.without_repeats(docs).select(
+        F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
+def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """SimHash fingerprint of every document and the group of near copies it belongs to."""
+    docs = read_table(spark, base_dir, "documents").select(F.col("doc_id").alias("id"), "text")
+    return simhash.near_duplicates(docs).select(
+        F.col("id").alias("doc_id"),
+        F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
+        F.col("component").alias("component_id"),
+    )
+
+
+def contaminated_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much of every document is passages of benchmark items, and of which items."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    items = read_table(spark, base_dir, "benchmark").select(F.col("item_id").alias("id"), "text")
+    found = contamination.contaminated(docs, items)
+    n_hit = F.aggregate(F.arrays_zip("found.starts", "found.ends"), F.lit(0).cast("long"), lambda n, s: n + s["ends"] - s["starts"])
+    return found.select("doc_id", "found", n_hit.alias("n_hit")).select(
+        "doc_id", "found.n_words", "n_hit",
+        F.size("found.items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("found.items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
