@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import contamination, html_text, piece_codec, repeats, simhash, toxicity, url_rules, warc
+from ledgerlake.llm import contamination, html_text, language_model, neighbours, piece_codec, repeats, simhash, toxicity, url_rules, warc
 from ledgerlake.session import work_dir
 from ledgerlake.sources.tables import read_table
 
@@ -131,3 +131,19 @@ def contaminated_documents(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sha2(F.array_join("found.items", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def scored_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log10 probability of every document under models of those outside fold 1."""
+    held_out = F.coalesce(fold(F.col("doc_id")) == 1, F.lit(False))
+    docs = read_table(spark, base_dir, "documents").select(F.col("doc_id").alias("id"), "text", (~held_out).alias("train"))
+    return language_model.scores(docs).withColumnRenamed("id", "doc_id").select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"
+    )
+
+
+def similar_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    vectors = read_table(spark, base_dir, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    found = neighbours.nearest(vectors, vectors.where(F.col("id") % 100 == 0))
+    return found.select(F.col("query").alias("query_id"), "rank", F.col("id").alias("vec_id"), F.col("distance").alias("score"))
