@@ -7,9 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.operators import audit
 from ledgerlake.operators.ordering import with_position
-from ledgerlake.plans.clean import kept_frames_sql
 from ledgerlake.sources.tables import read_table
-from ledgerlake.catalogue import FLOW_CONCEPTS
 
 # Reading order of stored revenue facts: the notebook's (ticker, fy, form, end),
 # then every other column so the order is total.
@@ -71,64 +69,6 @@ def sort_facts(spark: SparkSession, base_dir: str) -> DataFrame:
     return ranked.select("position", *SORT_FACTS_ORDER)
 
 
-# Expected-result SQL: per-year pivot of kept flow frames with the derived Q4.
-FLOW_YEARS_SQL = """
-WITH kept AS ({kept}), years AS (
-  SELECT concept, ticker, frame_year,
-         max(val) FILTER (WHERE frame_quarter = 'Q1') AS q1,
-         max(val) FILTER (WHERE frame_quarter = 'Q2') AS q2,
-         max(val) FILTER (WHERE frame_quarter = 'Q3') AS q3,
-         max(val) FILTER (WHERE frame_quarter = 'FY') AS fy,
-         max("end") FILTER (WHERE frame_quarter = 'FY') AS fy_end,
-         max(val) FILTER (WHERE frame = 'CY' || frame_year::VARCHAR || 'Q4') AS reported_q4,
-         bool_or(frame_quarter = 'Q4') AS has_reported_q4
-  FROM kept GROUP BY concept, ticker, frame_year
-)
-SELECT *, CASE WHEN q1 IS NOT NULL AND q2 IS NOT NULL AND q3 IS NOT NULL AND fy IS NOT NULL
-               THEN fy - (q1 + q2 + q3) END AS derived
-FROM years
-"""
-
-INCOMPLETE_YEARS_SQL = """
-SELECT concept, ticker, frame_year,
-       concat_ws(',', CASE WHEN q1 IS NULL THEN 'Q1' END, CASE WHEN q2 IS NULL THEN 'Q2' END,
-                      CASE WHEN q3 IS NULL THEN 'Q3' END, CASE WHEN fy IS NULL THEN 'FY' END) AS missing,
-       COALESCE(has_reported_q4, false) AS has_reported_q4
-FROM ({years})
-WHERE (q1 IS NOT NULL OR q2 IS NOT NULL OR q3 IS NOT NULL OR fy IS NOT NULL)
-  AND NOT (q1 IS NOT NULL AND q2 IS NOT NULL AND q3 IS NOT NULL AND fy IS NOT NULL)
-"""
-
-NEGATIVE_DERIVED_QUARTERS_SQL = """
-SELECT concept, ticker, frame_year, derived AS val, fy AS fy_val, q1 AS q1_val, q2 AS q2_val, q3 AS q3_val,
-       fy_end AS "end"
-FROM ({years}) WHERE derived < 0
-"""
-
-REPORTED_VS_DERIVED_Q4_SQL = """
-SELECT concept, ticker, frame_year, reported_q4 AS reported_val, derived AS derived_val, derived - reported_q4 AS diff
-FROM ({years}) WHERE derived IS NOT NULL AND reported_q4 IS NOT NULL
-"""
-
-WINNING_TAGS_SQL = """
-WITH ranks AS (
-  SELECT concept, tag, min(tag_rank) AS tag_rank FROM concept_tags WHERE catalogue = 'clean' GROUP BY concept, tag
-), facts AS (
-  SELECT r.*, k.tag_rank FROM raw_facts r LEFT JOIN ranks k ON r.concept = k.concept AND r.tag = k.tag
-), ordered AS (
-  SELECT *, row_number() OVER (PARTITION BY concept, ticker, frame
-      ORDER BY tag_rank ASC NULLS LAST, filed DESC NULLS LAST, accn DESC NULLS LAST, val DESC NULLS LAST) AS rn,
-    count(*) OVER (PARTITION BY concept, ticker, frame) AS n_candidates
-  FROM facts
-), tags AS (
-  SELECT concept, ticker, frame, count(DISTINCT tag) AS n_tags FROM facts GROUP BY concept, ticker, frame
-)
-SELECT o.concept, o.ticker, o.frame, o.tag, o.tag_rank, o.n_candidates, t.n_tags,
-       COALESCE(o.tag_rank > 1, true) AS fallback
-FROM ordered o JOIN tags t ON o.concept = t.concept AND o.ticker = t.ticker AND o.frame = t.frame
-WHERE o.rn = 1
-"""
-
 RESTATED_FRAMES_SQL = """
 SELECT concept, ticker, tag, frame, count(DISTINCT accn) AS n_filings, count(DISTINCT val) AS n_values,
        arg_min(val, (filed, accn, val)) AS first_val, min(filed) AS first_filed,
@@ -163,19 +103,3 @@ SELECT row_number() OVER (ORDER BY ticker ASC NULLS LAST, fy ASC NULLS LAST, for
        ticker, fy, form, "end", tag, frame, accn, filed, val, start, fp
 FROM raw_facts WHERE concept = 'revenue'
 """
-
-
-def _flow_years_sql(concepts=FLOW_CONCEPTS) -> str:
-    return FLOW_YEARS_SQL.format(kept=kept_frames_sql(concepts))
-
-
-def incomplete_years_sql() -> str:
-    return INCOMPLETE_YEARS_SQL.format(years=_flow_years_sql())
-
-
-def negative_derived_quarters_sql() -> str:
-    return NEGATIVE_DERIVED_QUARTERS_SQL.format(years=_flow_years_sql(audit.NON_NEGATIVE_CONCEPTS))
-
-
-def reported_vs_derived_q4_sql() -> str:
-    return REPORTED_VS_DERIVED_Q4_SQL.format(years=_flow_years_sql())

@@ -70,107 +70,6 @@ def gross_profit_series(spark: SparkSession, base_dir: str) -> DataFrame:
     return statements.metric_series(income, "ticker", "end_date", "gross_profit")
 
 
-# Expected-result SQL: the wide income table over the reconciled flow quarters.
-INCOME_STATEMENT_SQL = """
-WITH clean AS ({clean}), pick AS (
-  SELECT *, row_number() OVER (PARTITION BY concept, ticker, "end"
-                               ORDER BY frame_quarter, frame_year, val, form) AS rn
-  FROM clean
-), one AS (SELECT * FROM pick WHERE rn = 1)
-SELECT ticker, "end" AS end_date,
-       COALESCE(max(form) FILTER (WHERE concept = 'revenue'), max(form) FILTER (WHERE concept = 'cost_of_revenue'),
-                max(form) FILTER (WHERE concept = 'gross_profit'), max(form) FILTER (WHERE concept = 'operating_expense'),
-                max(form) FILTER (WHERE concept = 'operating_income'), max(form) FILTER (WHERE concept = 'net_income')) AS form,
-       max(val) FILTER (WHERE concept = 'revenue') AS revenue,
-       max(val) FILTER (WHERE concept = 'cost_of_revenue') AS cost_of_revenue,
-       max(val) FILTER (WHERE concept = 'gross_profit') AS gross_profit,
-       max(val) FILTER (WHERE concept = 'operating_expense') AS operating_expense,
-       max(val) FILTER (WHERE concept = 'operating_income') AS operating_income,
-       max(val) FILTER (WHERE concept = 'net_income') AS net_income
-FROM one GROUP BY ticker, "end"
-"""
-
-# Expected-result SQL: the balance series over the reported balance quarters.
-BALANCE_SHEET_SQL = """
-WITH clean AS ({clean}), pick AS (
-  SELECT *, row_number() OVER (PARTITION BY concept, ticker, "end"
-                               ORDER BY frame_quarter, frame_year, val, form) AS rn
-  FROM clean
-), one AS (SELECT * FROM pick WHERE rn = 1)
-SELECT ticker, "end" AS end_date,
-       max(val) FILTER (WHERE concept = 'total_assets') AS total_assets,
-       max(val) FILTER (WHERE concept = 'cash') AS cash,
-       max(val) FILTER (WHERE concept = 'total_liabilities') AS total_liabilities,
-       max(val) FILTER (WHERE concept = 'long_term_debt') AS long_term_debt
-FROM one GROUP BY ticker, "end"
-"""
-
-# Expected-result SQL: filled gross profit over a wide income table.
-FILL_GROSS_PROFIT_SQL = """
-SELECT ticker, end_date, form, revenue, cost_of_revenue,
-       COALESCE(gross_profit, revenue - cost_of_revenue) AS gross_profit,
-       operating_expense, operating_income, net_income,
-       revenue - cost_of_revenue AS gross_profit_estimated
-FROM ({income})
-"""
-
-WATCHLIST_TICKERS_SQL = "SELECT DISTINCT upper(trim(ticker, ' \t\r\n')) AS ticker FROM watchlist"
-
-
-def income_statement_sql() -> str:
-    from ledgerlake.plans.clean import reconcile_quarterly_sql
-
-    return INCOME_STATEMENT_SQL.format(clean=reconcile_quarterly_sql())
-
-
-def balance_sheet_sql() -> str:
-    from ledgerlake.plans.clean import clean_balances_sql
-
-    return BALANCE_SHEET_SQL.format(clean=clean_balances_sql())
-
-
-def fill_gross_profit_sql() -> str:
-    return FILL_GROSS_PROFIT_SQL.format(income=income_statement_sql())
-
-
-def income_dashboard_sql() -> str:
-    return f"SELECT * FROM ({fill_gross_profit_sql()}) WHERE ticker IN ({WATCHLIST_TICKERS_SQL})"
-
-
-def annual_income_10k_sql() -> str:
-    return f"SELECT * FROM ({income_statement_sql()}) WHERE form = '10-K'"
-
-
-def ticker_history_sql() -> str:
-    return (
-        "SELECT *, CAST(row_number() OVER (ORDER BY end_date) AS INTEGER) AS position "
-        f"FROM ({income_statement_sql()}) WHERE ticker = '{HISTORY_TICKER}'"
-    )
-
-
-def distinct_tickers_sql() -> str:
-    return (
-        "SELECT ticker, count(*) AS n_periods, min(end_date) AS first_end, max(end_date) AS last_end "
-        f"FROM ({income_statement_sql()}) GROUP BY ticker"
-    )
-
-
-def net_income_series_sql() -> str:
-    return (
-        "SELECT ticker, end_date, avg(net_income::DOUBLE) AS net_income "
-        f"FROM ({income_statement_sql()}) WHERE net_income IS NOT NULL "
-        f"AND ticker IN ({WATCHLIST_TICKERS_SQL}) GROUP BY ticker, end_date"
-    )
-
-
-def gross_profit_series_sql() -> str:
-    return (
-        "SELECT ticker, end_date, avg(gross_profit::DOUBLE) AS gross_profit "
-        f"FROM ({income_statement_sql()}) WHERE form = '10-K' AND gross_profit IS NOT NULL "
-        "GROUP BY ticker, end_date"
-    )
-
-
 def _balances(spark: SparkSession, base_dir: str) -> DataFrame:
     raw = read_table(spark, base_dir, "raw_facts")
     tags = read_table(spark, base_dir, "concept_tags")
@@ -192,53 +91,8 @@ def cash_runway(spark: SparkSession, base_dir: str) -> DataFrame:
     return statements.cash_runway(_balances(spark, base_dir), _income(spark, base_dir))
 
 
-def _ratio_sql(num: str, den: str) -> str:
-    return f"CASE WHEN {den} <> 0 THEN {num}::DOUBLE / {den}::DOUBLE END"
-
-
-def balance_ratios_sql() -> str:
-    return (
-        f"SELECT ticker, end_date, {_ratio_sql('total_liabilities', 'total_assets')} AS liabilities_to_assets, "
-        f"{_ratio_sql('long_term_debt', 'total_assets')} AS debt_to_assets, "
-        f"{_ratio_sql('cash', 'total_liabilities')} AS cash_to_liabilities FROM ({balance_sheet_sql()})"
-    )
-
-
-def gross_margin_series_sql() -> str:
-    return (
-        f"SELECT ticker, end_date, revenue, gross_profit, {_ratio_sql('gross_profit', 'revenue')} AS gross_margin "
-        f"FROM ({fill_gross_profit_sql()}) WHERE gross_profit IS NOT NULL AND revenue IS NOT NULL"
-    )
-
-
-def cash_runway_sql() -> str:
-    return f"""
-WITH spend AS (
-  SELECT ticker, end_date,
-         avg(operating_expense::DOUBLE) OVER w AS mean_operating_expense, count(*) OVER w AS n_quarters
-  FROM ({income_statement_sql()}) WHERE operating_expense IS NOT NULL
-  WINDOW w AS (PARTITION BY ticker ORDER BY end_date ROWS BETWEEN 3 PRECEDING AND CURRENT ROW)
-), cash AS (SELECT ticker, end_date, cash FROM ({balance_sheet_sql()}) WHERE cash IS NOT NULL)
-SELECT c.ticker, c.end_date, c.cash, s.mean_operating_expense, s.n_quarters,
-       CASE WHEN s.mean_operating_expense > 0 THEN c.cash / s.mean_operating_expense END AS runway_quarters
-FROM cash c JOIN spend s ON c.ticker = s.ticker AND c.end_date = s.end_date
-"""
-
-
 def revenue_growth(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean revenue per company and quarter against the same quarter a year earlier."""
     raw = read_table(spark, base_dir, "raw_facts")
     tags = read_table(spark, base_dir, "concept_tags")
     return statements.year_over_year(reconcile.clean_concept(raw, tags, "revenue"))
-
-
-def revenue_growth_sql() -> str:
-    from ledgerlake.plans.clean import clean_concept_sql
-
-    return f"""
-WITH r AS ({clean_concept_sql('revenue')}),
-p AS (SELECT ticker, frame_year, frame_quarter, max(val) AS prior FROM r GROUP BY ALL)
-SELECT r.ticker, r.frame_year, r.frame_quarter, r.val AS revenue, p.prior AS prior_revenue,
-       CASE WHEN p.prior > 0 THEN r.val::DOUBLE / p.prior::DOUBLE - 1 END AS growth
-FROM r LEFT JOIN p ON r.ticker = p.ticker AND r.frame_quarter = p.frame_quarter AND p.frame_year = r.frame_year - 1
-"""

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.operators import reconcile, timeline
-from ledgerlake.plans.clean import clean_concept_sql
 from ledgerlake.plans.documents import LATEST_BODIES_SQL
 from ledgerlake.plans.lists import COMPANY_UNIVERSE_SQL
 from ledgerlake.sources import lists
@@ -138,16 +137,3 @@ QUARTER_DURATION_OUTLIERS_SQL = f"""
 SELECT * FROM ({REVENUE_TIMELINE_SQL})
 WHERE frame_quarter IN ('Q1', 'Q2', 'Q3', 'Q4') AND (duration < 80 OR duration > 100)
 """
-
-REVENUE_RECONCILIATION_DIFF_SQL = f"""
-WITH c AS (SELECT ticker, frame_year, frame_quarter, val AS clean_val FROM ({clean_concept_sql('revenue')})),
-t AS (SELECT DISTINCT ticker, frame_year, frame_quarter, estimated_revenue AS timeline_val
-      FROM ({REVENUE_TIMELINE_SQL}) WHERE frame_quarter IN ('Q1', 'Q2', 'Q3', 'Q4'))
-SELECT COALESCE(c.ticker, t.ticker) AS ticker, COALESCE(c.frame_year, t.frame_year) AS frame_year,
-       COALESCE(c.frame_quarter, t.frame_quarter) AS frame_quarter, c.clean_val, t.timeline_val,
-       CAST(t.timeline_val - c.clean_val AS DECIMAL(28,4)) AS diff,
-       CASE WHEN c.clean_val IS NOT NULL AND t.timeline_val IS NOT NULL THEN 'both'
-            WHEN c.clean_val IS NOT NULL THEN 'clean_only' ELSE 'timeline_only' END AS status
-FROM c FULL OUTER JOIN t ON c.ticker = t.ticker AND c.frame_year = t.frame_year AND c.frame_quarter = t.frame_quarter
-WHERE c.clean_val IS NULL OR t.timeline_val IS NULL OR c.clean_val::DECIMAL(38,4) <> t.timeline_val
-"""

@@ -11,7 +11,7 @@ from collections import defaultdict
 import pytest
 
 from ledgerlake.catalogue import default_catalogue
-from ledgerlake.operators import quality, reconcile, statements, timeline
+from ledgerlake.operators import audit, quality, reconcile, statements, timeline
 from ledgerlake.schemas import FACT_DOCS
 from ledgerlake.sources import lists
 
@@ -134,3 +134,28 @@ def test_revenue_timeline_golden(spark, catalogue):
     ccc_q4 = [r for r in rows if r.ticker == "CCC" and r.frame_quarter == "Q4"][0]
     assert (ccc_q4.start, ccc_q4.end, ccc_q4.duration) == (dt.date(2022, 10, 1), dt.date(2022, 6, 30), -93)
     assert {r.company for r in rows if r.ticker == "AAA"} == {"AAA Made Up Inc."}
+
+
+def test_winning_tags_golden(raw, catalogue):
+    rows = {(r.ticker, r.frame): r for r in audit.winning_tags(raw, catalogue).collect()}
+    q1, q2, other = rows["AAA", "CY2022Q1"], rows["AAA", "CY2022Q2"], rows["DDD", "CY2022Q2"]
+    assert (q1.tag, q1.n_candidates, q1.n_tags, q1.fallback) == (CONTRACT, 2, 2, False)
+    assert (q2.n_candidates, q2.n_tags) == (2, 1)
+    assert (other.tag, other.tag_rank, other.fallback) == ("Other", None, True)
+
+
+def test_restated_frames_golden(raw):
+    (row,) = audit.restated_frames(raw).collect()
+    assert (row.ticker, row.frame, row.n_filings, row.first_val, row.last_val, row.change) == ("AAA", "CY2022Q2", 2, 110, 112, 2)
+
+
+def test_incomplete_and_negative_years_golden(raw, catalogue):
+    missing = {r.ticker: (r.missing, r.has_reported_q4) for r in audit.incomplete_years(raw, catalogue).collect()}
+    assert missing == {"BBB": ("Q2", True), "DDD": ("Q3,FY", False)}
+    (row,) = audit.negative_derived_quarters(raw, catalogue).collect()
+    assert (row.ticker, row.val, row.fy_val, row.q1_val, row.q2_val, row.q3_val) == ("CCC", -20, 100, 50, 0, 70)
+
+
+def test_reported_vs_derived_q4_golden(raw, catalogue):
+    (row,) = audit.reported_vs_derived_q4(raw, catalogue).collect()
+    assert (row.ticker, row.reported_val, row.derived_val, row.diff) == ("AAA", 999, 168, -831)

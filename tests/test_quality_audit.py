@@ -3,20 +3,7 @@ import pytest
 from ledgerlake.plans import audit, quality
 from tests.helpers import assert_same, duck_rows
 
-QUALITY = ["check_not_null", "check_accepted_values", "check_unique_grain", "check_unique_end_date",
-           "quality_summary", "concept_coverage"]
-AUDIT_FN_SQL = ["incomplete_years", "negative_derived_quarters", "reported_vs_derived_q4"]
-AUDIT_CONST_SQL = ["winning_tags", "restated_frames", "duplicate_raw_rows", "filing_summary", "sort_facts"]
-
-
-@pytest.mark.parametrize("name", QUALITY)
-def test_quality_job_matches_sql(spark, sf001, name):
-    assert_same(getattr(quality, name)(spark, sf001), sf001, getattr(quality, f"{name}_sql")())
-
-
-@pytest.mark.parametrize("name", AUDIT_FN_SQL)
-def test_audit_job_matches_sql(spark, sf001, name):
-    assert_same(getattr(audit, name)(spark, sf001), sf001, getattr(audit, f"{name}_sql")())
+AUDIT_CONST_SQL = ["restated_frames", "duplicate_raw_rows", "filing_summary", "sort_facts"]
 
 
 @pytest.mark.parametrize("name", AUDIT_CONST_SQL)

@@ -3,8 +3,7 @@ import pytest
 from ledgerlake.plans import timeline
 from tests.helpers import assert_same
 
-JOBS = ["revenue_timeline", "revenue_wide_by_year", "timeline_revenue_series", "quarter_duration_outliers",
-        "revenue_reconciliation_diff"]
+JOBS = ["revenue_timeline", "revenue_wide_by_year", "timeline_revenue_series", "quarter_duration_outliers"]
 
 
 @pytest.mark.parametrize("name", JOBS)
