@@ -7,9 +7,9 @@ stored value is never updated and a replay adds nothing. For a new key, every
 row from the earliest document holding it (fetched_at, then doc_id) is added,
 repeats included, as loading the documents one after another would.
 
-Plan shape: the earliest-document window and the anti-join are both keyed by
-the merge key, so candidates shuffle once. The stored side contributes only
-its key columns, pre-filtered by a broadcast semi-join to the tickers the
+Plan shape: stored keys are removed before the earliest-document window, since a
+new document repeats its company's whole history and most of it is stored
+already. The stored side contributes only its key columns, pre-filtered by a broadcast semi-join to the tickers the
 batch can carry (its labels, a checked dimension).
 """
 
@@ -20,9 +20,8 @@ from pyspark.sql import functions as F
 
 from ledgerlake.catalogue import catalogue_tags
 from ledgerlake.operators.joins import Dimension, broadcast_if_bounded
-from ledgerlake.operators.partitioning import spread_if_narrow
 from ledgerlake.schemas import FACT_FIELDS, RAW_FACT_COLUMNS
-from ledgerlake.sources.documents import US_GAAP, decode, explode_tags, framed_unit_facts, is_valid_json
+from ledgerlake.sources.documents import US_GAAP, explode_tags, framed_unit_facts, valid_taxonomy
 from ledgerlake.sources.store import MERGE_KEY
 
 
@@ -33,10 +32,8 @@ def document_facts(docs: DataFrame, labels: Dimension, concept_tags: DataFrame,
     one matching several yields rows for each. Columns: doc_id, fetched_at and
     the raw fact columns.
     """
-    tags_of = spread_if_narrow(docs).where(is_valid_json("body")).select(
-        "doc_id", "cik", "fetched_at", decode("body")["facts"][US_GAAP].alias("tags")
-    )
-    labelled = tags_of.join(labels.side("cik", "ticker"), "cik")
+    wanted = docs.join(labels.side("cik", distinct=True), "cik", "left_semi")
+    labelled = valid_taxonomy(wanted, US_GAAP).join(labels.side("cik", "ticker"), "cik")
     catalogue = broadcast_if_bounded(catalogue_tags(concept_tags, "clean").select("tag", "concept"),
                                      bound_by=concept_tags)
     tag_rows = explode_tags(labelled, ["doc_id", "fetched_at", "ticker"]).join(catalogue, "tag")
@@ -73,7 +70,7 @@ def new_facts(batch: DataFrame, existing: DataFrame, tickers: DataFrame) -> Data
 def merge_candidates(candidates: DataFrame, existing: DataFrame, labels: Dimension) -> DataFrame:
     """Rows the insert-only merge adds: earliest document per new key, as raw fact columns."""
     tickers = labels.side("ticker", distinct=True)
-    return new_facts(first_document_rows(candidates), existing, tickers).select(*RAW_FACT_COLUMNS)
+    return first_document_rows(new_facts(candidates, existing, tickers)).select(*RAW_FACT_COLUMNS)
 
 
 def dropped_facts(candidates: DataFrame, existing: DataFrame, labels: Dimension) -> DataFrame:

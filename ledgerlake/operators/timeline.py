@@ -39,7 +39,8 @@ def timeline_facts(docs: DataFrame, companies: Dimension, concept_tags: DataFram
     """
     ranks = broadcast_if_bounded(catalogue_tags(concept_tags, "timeline").select("tag", "tag_rank"),
                                  bound_by=concept_tags)
-    latest = latest_taxonomy(docs).join(companies.side("ticker", "cik", distinct=True), "cik")
+    listed = docs.join(companies.side("cik", distinct=True), "cik", "left_semi")
+    latest = latest_taxonomy(listed).join(companies.side("ticker", "cik", distinct=True), "cik")
     tags = explode_tags(latest, ["ticker"]).join(ranks, "tag")
     series = tags.select("ticker", "tag", "tag_rank", framed_unit_facts(F.col("units"), unit).alias("facts"))
     good = series.where((F.size("facts") > 0) & (missing_fields(F.col("facts")) == ""))

@@ -8,6 +8,7 @@ are not valid JSON, and record unresolved watchlist tickers.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +33,7 @@ class LoadResult:
 def quarantine(docs: DataFrame, store_path: str, load_id: str) -> str:
     """Record (doc_id, cik, fetched_at) of documents that are not valid JSON; returns the folder."""
     bad = docs.where(~documents.is_valid_json("body")).select("doc_id", "cik", "fetched_at")
-    path = f"{store_path.rstrip('/')}/_loads/{load_id}/quarantine"
+    path = f"{store_path.rstrip('/')}/_loads/{load_id}/quarantine-{uuid.uuid4().hex[:12]}"
     bad.write.mode("errorifexists").parquet(path)
     return path
 

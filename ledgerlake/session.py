@@ -2,11 +2,13 @@
 
 Jobs that cut lineage or stage output write under the folder the cluster names
 in ``spark.checkpoint.dir``, which every executor can reach. A folder is only
-chosen here when the session has none, as in local runs.
+chosen here when a local session has none. Published data goes to the warehouse
+folder instead, so emptying the work folder never breaks it.
 """
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -30,12 +32,14 @@ def local_session(app_name: str = "ledgerlake", cores: str = "*", shuffle_partit
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; set to a fresh local one only when unset."""
+    """The session's shared checkpoint folder; a local session without one gets a fresh temporary folder."""
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
         if not root:
+            if not re.match(r"local(\[|$)", sc.master):
+                raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
             root = tempfile.mkdtemp(prefix="ledgerlake-checkpoints-")
         sc.setCheckpointDir(root)
         root = sc.getCheckpointDir() or root
@@ -47,27 +51,33 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/ledgerlake/{name}-{uuid.uuid4().hex[:12]}"
 
 
-# Target bytes per task for scans and shuffles: large enough to keep task
-# overhead small, small enough that a task's sort and aggregation buffers fit
-# in executor memory without heavy spilling.
-TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+def published_dir(spark: SparkSession, name: str) -> str:
+    """A new, unique folder path for published data in the session's warehouse folder."""
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/ledgerlake/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def scale_settings(input_bytes: int, cores: int, partition_bytes: int = TARGET_PARTITION_BYTES) -> dict[str, str]:
-    """SQL settings sized for reading ``input_bytes`` on ``cores`` executor cores.
+# Bytes of a scan task: from enough to outweigh its overhead to what it reads in a few minutes.
+MIN_SPLIT_BYTES, MAX_SPLIT_BYTES = 128 * 2**20, 2 * 2**30
+# Bytes of a shuffle task after small ones are merged, so that its sort and aggregation buffers fit in memory.
+SHUFFLE_TASK_BYTES = 128 * 2**20
 
-    The initial shuffle width covers the input at ``partition_bytes`` per task
-    (at least twice the cores); adaptive execution then coalesces small
-    partitions and splits skewed ones at join time.
+
+def scale_settings(input_bytes: int, cores: int) -> dict[str, str]:
+    """SQL settings for reading ``input_bytes`` on ``cores`` executor cores.
+
+    Scans get about eight tasks a core. The shuffle width follows the cores, not
+    the input: filters, column pruning and partial aggregation leave a small part
+    of it, and every map task writes a block for each shuffle partition. Adaptive
+    execution merges small partitions and splits skewed ones at join time.
     """
-    shuffle = max(2 * cores, -(-input_bytes // partition_bytes))
+    split = min(MAX_SPLIT_BYTES, max(MIN_SPLIT_BYTES, input_bytes // (8 * cores)))
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes // 2),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(SHUFFLE_TASK_BYTES),
         "spark.sql.adaptive.skewJoin.enabled": "true",
-        "spark.sql.shuffle.partitions": str(shuffle),
-        "spark.sql.files.maxPartitionBytes": str(partition_bytes // 2),
+        "spark.sql.shuffle.partitions": str(2 * cores),
+        "spark.sql.files.maxPartitionBytes": str(split),
     }
 
 

@@ -6,16 +6,19 @@ list of facts. Bodies are decoded against the fixed schema of
 Spark's higher-order functions inside the row, so per-document work (counting
 facts, checking series shape, filtering tags) needs no shuffle.
 
-Validity is JSON syntax: a body is valid when it parses as a JSON object. It is
-checked with a schema that has no fields, so a value that does not fit the
-typed schema (which the typed decoder nulls) never makes a body invalid.
+Validity is strict JSON syntax: one value and nothing after it, double quotes,
+no NaN. A value that does not fit the typed schema (which the typed decoder
+nulls) never makes a body invalid.
+
+Each needed document is decoded once, after joins have picked it: validity is
+tested inside the projection and maps are exploded with the outer form, as Spark
+would push filters made from either down to the scan and decode there again.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerlake.operators.joins import broadcast_if_bounded
 from ledgerlake.operators.partitioning import spread_if_narrow
@@ -23,15 +26,19 @@ from ledgerlake.schemas import CORRUPT_COLUMN, DOCUMENT, FACT_FIELDS
 
 US_GAAP = "us-gaap"
 
-_SYNTAX_ONLY = T.StructType([T.StructField(CORRUPT_COLUMN, T.StringType())])
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN}
 
 
 def is_valid_json(body: Column | str) -> Column:
-    """True when the body is a syntactically valid JSON object."""
+    """True when the body is one strictly valid JSON value.
+
+    The body is read as the first of two array elements: anything missing or
+    left over in it keeps the second from being found in its place.
+    """
     b = F.col(body) if isinstance(body, str) else body
-    probe = F.from_json(b, _SYNTAX_ONLY, _JSON_OPTIONS)
-    return F.coalesce(probe.isNotNull() & probe[CORRUPT_COLUMN].isNull(), F.lit(False))
+    pair = F.from_json(F.concat(F.lit("["), b, F.lit(',"_end"]')), "array<string>", _STRICT)
+    return F.coalesce((F.size(pair) == 2) & (F.get(pair, F.lit(1)) == "_end"), F.lit(False))
 
 
 def decode(body: Column | str) -> Column:
@@ -124,16 +131,16 @@ def latest_taxonomy(docs: DataFrame, taxonomy: str = US_GAAP) -> DataFrame:
 
 
 def valid_taxonomy(docs: DataFrame, taxonomy: str = US_GAAP) -> DataFrame:
-    """(doc_id, cik, fetched_at, taxonomy map) of every valid document."""
-    return spread_if_narrow(docs).where(is_valid_json("body")).select(
-        "doc_id", "cik", "fetched_at", decode("body")["facts"][taxonomy].alias("tags")
-    )
+    """(doc_id, cik, fetched_at, taxonomy map) of every document; the map is null when the body is not valid."""
+    tags = F.when(is_valid_json("body"), decode("body")["facts"][taxonomy])
+    return spread_if_narrow(docs).select("doc_id", "cik", "fetched_at", tags.alias("tags"))
 
 
 def explode_tags(tags_df: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per tag of the taxonomy map: ``tag``, ``description``, ``units`` plus ``keep`` columns."""
     keep = keep if keep is not None else [c for c in tags_df.columns if c != "tags"]
-    return tags_df.select(*keep, F.explode("tags").alias("tag", "entry")).select(
+    entries = tags_df.select(*keep, F.explode_outer("tags").alias("tag", "entry")).where("tag is not null")
+    return entries.select(
         *keep, "tag", F.col("entry.description").alias("description"), F.col("entry.units").alias("units")
     )
 

@@ -94,7 +94,6 @@ def _fetch_rows(transport, user_agent: str, timeout: float, retries: int, retry_
         headers = {"User-Agent": user_agent, "Accept-Encoding": "identity"}
         last = 0.0
         for batch in batches:
-            out = []
             for cik, url in zip(batch["cik"], batch["url"]):
                 attempts, body, error = 0, None, None
                 while attempts <= retries:
@@ -114,7 +113,8 @@ def _fetch_rows(transport, user_agent: str, timeout: float, retries: int, retry_
                         error = f"{type(exc).__name__}: {exc}"
                         if attempts <= retries:
                             time.sleep(retry_wait)
-                out.append({
+                # One document at a time, so a task never holds more than one body.
+                yield pd.DataFrame([{
                     "doc_id": uuid.uuid4().int >> 65,
                     "cik": cik,
                     "fetched_at": pd.Timestamp.now(tz="UTC").tz_localize(None),
@@ -124,8 +124,7 @@ def _fetch_rows(transport, user_agent: str, timeout: float, retries: int, retry_
                     "n_bytes": len(body.encode("utf-8")) if body is not None else 0,
                     "error": error,
                     "outcome": "landed" if body is not None else "failed",
-                })
-            yield pd.DataFrame(out, columns=[c.split()[0] for c in FETCH_RESULT_SCHEMA.split(", ")])
+                }], columns=[c.split()[0] for c in FETCH_RESULT_SCHEMA.split(", ")])
 
     return run
 
@@ -152,10 +151,10 @@ def fetch_company_facts(spark: SparkSession, requests: DataFrame, landing: str,
     fetched.write.mode("errorifexists").partitionBy("outcome").parquet(run)
     landed = spark.read.parquet(run)
     if strict:
-        failed = landed.where(F.col("outcome") == "failed").select("url", "error").limit(20).collect()
-        if failed:
-            detail = "; ".join(f"{r.url}: {r.error}" for r in failed)
-            raise RuntimeError(f"company-facts requests failed after retries: {detail}")
+        failed = landed.where(F.col("outcome") == "failed")
+        n, example = failed.agg(F.count("*"), F.first(F.concat_ws(": ", "url", "error"))).first()
+        if n:
+            raise RuntimeError(f"{n} company-facts requests failed after retries, listed in {run}/outcome=failed, such as {example}")
     return requests.select("ticker", "cik").join(landed.drop("body", "url"), "cik", "left").join(
         requests.select("ticker", "url"), "ticker"
     ).select(

@@ -17,9 +17,6 @@ from ledgerlake.functions.keys import company_facts_url, normalize_ticker, pad_c
 
 log = logging.getLogger(__name__)
 
-# Unresolved tickers written to the log per run; the full list is the query result.
-MAX_LOGGED_TICKERS = 1000
-
 
 def normalized_ticker_lines(ticker_map: DataFrame) -> DataFrame:
     """Every ticker-map line as (line_no, ticker, cik), normalised."""
@@ -59,16 +56,16 @@ def resolve_tickers(tickers: DataFrame, current_map: DataFrame) -> DataFrame:
     return resolved.select("ticker", "cik", F.col("cik").isNotNull().alias("resolved"))
 
 
-def log_unresolved(resolved: DataFrame) -> list[str]:
-    """Log the tickers that did not resolve, and return those logged."""
-    missing = [
-        r.ticker
-        for r in resolved.where(~F.col("resolved")).select("ticker").orderBy("ticker")
-        .limit(MAX_LOGGED_TICKERS).collect()
-    ]
-    for t in missing:
-        log.warning("watchlist ticker %s has no cik in the ticker map and is skipped", t)
-    return missing
+def log_unresolved(resolved: DataFrame) -> int:
+    """Log every ticker that did not resolve, and return how many there are.
+
+    Rows come to the driver partition by partition, so it never holds them all.
+    """
+    n = 0
+    for row in resolved.where(~F.col("resolved")).select("ticker").orderBy("ticker").toLocalIterator():
+        log.warning("watchlist ticker %s has no cik in the ticker map and is skipped", row.ticker)
+        n += 1
+    return n
 
 
 def company_universe(companies: DataFrame, current_map: DataFrame) -> DataFrame:

@@ -15,6 +15,8 @@ adds exactly the missing keys.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,18 +31,30 @@ def new_load_id(prefix: str = "load") -> str:
     return f"{prefix}-{uuid.uuid4().hex[:16]}"
 
 
+def read_if_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet files at ``path``, or None when there are none; any other fault is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as fault:
+        if fault.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def read_store(spark: SparkSession, store: str) -> DataFrame:
     """The stored raw facts; an empty table with the loaded schema when nothing is stored yet."""
-    try:
-        return spark.read.parquet(store).select(*RAW_FACT_COLUMNS)
-    except AnalysisException:
-        return spark.createDataFrame([], RAW_FACTS_LOADED)
+    stored = read_if_stored(spark, store)
+    return spark.createDataFrame([], RAW_FACTS_LOADED) if stored is None else stored.select(*RAW_FACT_COLUMNS)
 
 
 def _aligned(rows: DataFrame, target: DataFrame) -> DataFrame:
-    """``rows`` cast to the stored column types, in stored order."""
-    types = dict(target.dtypes)
-    return rows.select(*[F.col(c).cast(types[c]).alias(c) if c in types else F.col(c) for c in RAW_FACT_COLUMNS])
+    """``rows`` cast to the stored column types, in stored order; an error when that would change a value."""
+    given, types = dict(rows.dtypes), dict(target.dtypes)
+    differing = [c for c in RAW_FACT_COLUMNS if given[c] != types[c]]
+    changed = [~F.col(c).eqNullSafe(F.col(c).try_cast(types[c]).try_cast(given[c])) for c in differing]
+    if changed and not rows.where(reduce(or_, changed)).isEmpty():
+        raise ValueError(f"nothing was appended: some values of {', '.join(differing)} don't fit the stored types")
+    return rows.select(*[F.col(c).cast(types[c]).alias(c) for c in RAW_FACT_COLUMNS])
 
 
 def write_store(rows: DataFrame, store: str, mode: str = "append") -> None:
@@ -54,14 +68,32 @@ def write_store(rows: DataFrame, store: str, mode: str = "append") -> None:
     )
 
 
-def stage(rows: DataFrame, store: str, load_id: str, name: str = "added") -> DataFrame:
-    """Materialise ``rows`` under the store's load folder and return them read back."""
-    path = f"{store.rstrip('/')}/_loads/{load_id}/{name}"
-    rows.write.mode("errorifexists").parquet(path)
-    return rows.sparkSession.read.parquet(path)
+def staged_rows(spark: SparkSession, store: str, load_id: str) -> DataFrame | None:
+    """What the load (or loads, if ``load_id`` is a pattern) staged in full; None when nothing was."""
+    done = read_if_stored(spark, f"{store.rstrip('/')}/_loads/{load_id}/staged")
+    return None if done is None else spark.read.parquet(*sorted(row.path for row in done.distinct().collect()))
+
+
+def stage(rows: DataFrame, store: str, load_id: str) -> DataFrame:
+    """Materialise ``rows`` under the store's load folder and return them read back.
+
+    Every attempt writes to a folder of its own and is noted when it is
+    complete. A load that is repeated after a stop gets the rows already noted,
+    so that its result stays the same whatever has been appended meanwhile.
+    """
+    staged = staged_rows(rows.sparkSession, store, load_id)
+    if staged is None:
+        folder = f"{store.rstrip('/')}/_loads/{load_id}"
+        path = f"{folder}/added-{uuid.uuid4().hex[:12]}"
+        rows.write.mode("errorifexists").parquet(path)
+        rows.sparkSession.range(1).select(F.lit(path).alias("path")).write.mode("errorifexists").parquet(f"{folder}/staged")
+        staged = rows.sparkSession.read.parquet(path)
+    return staged
 
 
 def append(staged: DataFrame, store: str) -> None:
-    """Append staged rows to the store, cast to the types already stored."""
+    """Append staged rows whose merge key isn't stored yet, cast to the types already stored."""
     existing = read_store(staged.sparkSession, store)
-    write_store(_aligned(staged, existing), store, "append")
+    keys = existing.select(*[F.col(k).alias(f"_s_{k}") for k in MERGE_KEY]).distinct()
+    missing = staged.join(keys, [staged[k].eqNullSafe(keys[f"_s_{k}"]) for k in MERGE_KEY], "left_anti")
+    write_store(_aligned(missing, existing), store, "append")

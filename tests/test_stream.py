@@ -3,6 +3,8 @@
 import datetime as dt
 import json
 
+import pytest
+
 from ledgerlake.catalogue import default_catalogue
 from ledgerlake.plans import ingest
 from ledgerlake.schemas import FACT_DOCS
@@ -42,3 +44,31 @@ def test_stream_resumes_and_equals_batch(spark, tmp_path):
     docs = spark.createDataFrame(first + second, FACT_DOCS)
     batch = ingest.ingest_company_facts(spark, docs, wl, tm, tags, batch_store).added
     assert sorted((r.accn, r.frame, int(r.val)) for r in batch.collect()) == streamed
+
+
+@pytest.mark.parametrize("stop_at", ["before", "during", "after"])
+def test_stopped_load_gives_the_result_of_an_unbroken_one(spark, tmp_path, monkeypatch, stop_at):
+    tm = spark.createDataFrame([(1, "aaa", "42")], "line_no long, ticker string, cik string")
+    wl = spark.createDataFrame([(1, "AAA")], "entry_id long, ticker string")
+    docs = [(1, "0000000042", dt.datetime(2024, 1, 1), body(("x1", "CY2021", 5), ("x2", "CY2022", 6)))]
+    landing, raw, cp = str(tmp_path / "landing"), str(tmp_path / "raw"), str(tmp_path / "cp")
+    spark.createDataFrame(docs, FACT_DOCS).coalesce(1).write.parquet(landing)
+    append = store.append
+
+    def stopped(staged, path):
+        if stop_at == "during":
+            append(staged.where("accn = 'x1'"), path)
+        if stop_at == "after":
+            append(staged, path)
+        raise RuntimeError("stopped for the test")
+
+    def run():
+        return ingest_stream.ingest_company_facts_stream(spark, landing, wl, tm, default_catalogue(spark), raw, cp)
+
+    monkeypatch.setattr(store, "append", stopped)
+    with pytest.raises(Exception, match="stopped for the test"):
+        run()
+    monkeypatch.setattr(store, "append", append)
+    expected = [("x1", 5), ("x2", 6)]
+    assert sorted((r.accn, int(r.val)) for r in run().collect()) == expected
+    assert sorted((r.accn, int(r.val)) for r in store.read_store(spark, raw).collect()) == expected
