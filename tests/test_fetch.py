@@ -79,7 +79,7 @@ def test_one_request_per_company_and_body_unchanged(spark, tmp_path):
     from ledgerlake.sources import lists
 
     watchlist = spark.createDataFrame([(1, "ZZQA")], "entry_id long, ticker string")
-    ticker_map = spark.createDataFrame([(1, "vrtx", "4242424")], "line_no long, ticker string, cik string")
+    ticker_map = spark.createDataFrame([(1, "zzqa", "4242424")], "line_no long, ticker string, cik string")
     requests = lists.company_facts_urls(
         lists.resolve_tickers(lists.watchlist_tickers(watchlist), lists.read_ticker_map(ticker_map)))
     landing = str(tmp_path / "landing")
@@ -88,7 +88,7 @@ def test_one_request_per_company_and_body_unchanged(spark, tmp_path):
     out = fetch.fetch_company_facts(spark, requests, landing, AGENT, transport=RecordingTransport(),
                                     partitions=1, requests_per_second=None)
     row = out.collect()[0]
-    assert row.url == "https://data.sec.gov/api/xbrl/companyfacts/CIK4242424.json"
+    assert row.url == "https://data.sec.gov/api/xbrl/companyfacts/CIK0004242424.json"
     assert (row.outcome, row.attempts) == ("landed", 1)
     run = [p for p in (tmp_path / "landing").iterdir()][0]
     landed = spark.read.parquet(str(run / "outcome=landed")).collect()
