@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.catalogue import ALL_CONCEPTS, BALANCE_CONCEPTS, FLOW_CONCEPTS, catalogue_tags
-from ledgerlake.functions.periods import frame_quarter, frame_year
+from ledgerlake.functions.periods import frame_quarter, frame_year, period_duration
 from ledgerlake.operators.joins import broadcast_if_bounded
 from ledgerlake.operators.partitioning import spread_if_narrow
 
@@ -182,3 +182,39 @@ def clean_concept(raw: DataFrame, concept_tags: DataFrame, concept: str) -> Data
     else:
         rows = clean_balances(raw, concept_tags, [concept])
     return rows.drop("concept")
+
+
+def reconciled_periods(raw: DataFrame, concept_tags: DataFrame, concepts: Sequence[str] = FLOW_CONCEPTS) -> DataFrame:
+    """Quarters and annual totals of flow concepts with start and duration.
+
+    Fourth quarters are always derived from complete years, marked as such and
+    without a form, since no filing reports them. They begin the day after the
+    third quarter. Where several frames name one period each is kept, and the
+    derived quarter takes the greatest value of each column.
+    """
+    facts = rank_tags(raw.where(F.col("concept").isin(list(concepts))), concept_tags)
+    facts = facts.withColumns({"frame_year": frame_year("frame"), "frame_quarter": frame_quarter("frame")})
+    best = Window.partitionBy("concept", "ticker", "frame").orderBy(
+        F.col("tag_rank").asc_nulls_last(), *[F.col(c).desc_nulls_last() for c in ("filed", "accn", "val", "end", "start")]
+    )
+    kept = facts.where("frame_year is not null").withColumn("_n", F.row_number().over(best)).where("_n = 1")
+    kept = kept.where(F.col("frame_quarter").isin("Q1", "Q2", "Q3", "FY"))
+
+    def of(quarter: str, column: str) -> Column:
+        return F.max(F.when(F.col("frame_quarter") == quarter, F.col(column)))
+
+    columns = ("frame_quarter", "val", "start", "end", "filed", "form", "derived")
+    years = kept.withColumn("derived", F.lit(False)).groupBy("concept", "ticker", "frame_year").agg(
+        F.collect_list(F.struct(*columns)).alias("periods"),
+        of("FY", "val").alias("fy"), *[of(q, "val").alias(q.lower()) for q in ("Q1", "Q2", "Q3")],
+        F.struct(
+            F.lit("Q4"), of("FY", "val") - (of("Q1", "val") + of("Q2", "val") + of("Q3", "val")), F.date_add(of("Q3", "end"), 1),
+            of("FY", "end"), of("FY", "filed"), F.lit(None).cast("string"), F.lit(True),
+        ).alias("fourth"),
+    )
+    fourth = F.when(derived_q4().isNotNull(), F.array("fourth")).otherwise(F.array())
+    rows = years.select("concept", "ticker", "frame_year", F.inline(F.concat("periods", fourth)))
+    return rows.select(
+        "concept", "ticker", "frame_year", "frame_quarter", "val", "start", "end",
+        period_duration("start", "end").alias("duration"), "filed", "form", "derived",
+    )

@@ -159,3 +159,16 @@ def test_incomplete_and_negative_years_golden(raw, catalogue):
 def test_reported_vs_derived_q4_golden(raw, catalogue):
     (row,) = audit.reported_vs_derived_q4(raw, catalogue).collect()
     assert (row.ticker, row.reported_val, row.derived_val, row.diff) == ("AAA", 999, 168, -831)
+
+
+def test_reconciled_periods_golden(raw, catalogue):
+    rows = reconcile.reconciled_periods(raw.unionByName(raw), catalogue).collect()
+    assert by_quarter(rows) == {
+        "AAA": {"Q1": 100, "Q2": 112, "Q3": 120, "Q4": 168, "FY": 500},
+        "BBB": {"Q1": 10, "Q3": 30, "FY": 100},
+        "CCC": {"Q1": 50, "Q2": 0, "Q3": 70, "Q4": -20, "FY": 100},
+        "DDD": {"Q1": 2, "Q2": 3},
+    }
+    assert [r.frame_quarter for r in rows if r.derived] == ["Q4", "Q4"]
+    (q4,) = [r for r in rows if r.derived and r.ticker == "AAA"]
+    assert (q4.start, q4.end, q4.duration, q4.form) == (dt.date(2022, 10, 1), dt.date(2022, 12, 31), 91, None)
