@@ -207,12 +207,12 @@ def reconciled_periods(raw: DataFrame, concept_tags: DataFrame, concepts: Sequen
     years = kept.withColumn("derived", F.lit(False)).groupBy("concept", "ticker", "frame_year").agg(
         F.collect_list(F.struct(*columns)).alias("periods"),
         of("FY", "val").alias("fy"), *[of(q, "val").alias(q.lower()) for q in ("Q1", "Q2", "Q3")],
-        F.struct(
-            F.lit("Q4"), of("FY", "val") - (of("Q1", "val") + of("Q2", "val") + of("Q3", "val")), F.date_add(of("Q3", "end"), 1),
-            of("FY", "end"), of("FY", "filed"), F.lit(None).cast("string"), F.lit(True),
-        ).alias("fourth"),
+        F.date_add(of("Q3", "end"), 1).alias("start"), of("FY", "end").alias("end"), of("FY", "filed").alias("filed"),
     )
-    fourth = F.when(derived_q4().isNotNull(), F.array("fourth")).otherwise(F.array())
+    years = years.withColumns({
+        "frame_quarter": F.lit("Q4"), "val": derived_q4(), "form": F.lit(None).cast("string"), "derived": F.lit(True),
+    })
+    fourth = F.filter(F.array(F.struct(*columns)), lambda period: period["val"].isNotNull())
     rows = years.select("concept", "ticker", "frame_year", F.inline(F.concat("periods", fourth)))
     return rows.select(
         "concept", "ticker", "frame_year", "frame_quarter", "val", "start", "end",
