@@ -26,7 +26,7 @@ DEGREE = 20
 ROUNDS = 4
 SORTINGS = 3
 LEAF = 128
-WALK_WIDTH = 160
+WALK_WIDTH = 400
 WALK_STEPS = 12
 EDGES = "id long, other long, d float"
 
