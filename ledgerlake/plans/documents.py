@@ -23,6 +23,11 @@ def flatten_facts(spark: SparkSession, base_dir: str) -> DataFrame:
     return documents.flatten_facts(_docs(spark, base_dir))
 
 
+def document_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each fetched document adds to or drops from the company's previous one."""
+    return documents.document_changes(read_table(spark, base_dir, "fact_docs"))
+
+
 def latest_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each company's most recent valid document."""
     return documents.latest_documents(_docs(spark, base_dir))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.operators import merge
-from ledgerlake.operators.joins import bounded_dimension
+from ledgerlake.operators.joins import bounded_dimension, broadcast_if_bounded
 from ledgerlake.plans.documents import VALID_DOCS_SQL
 from ledgerlake.plans.lists import READ_TICKER_MAP_SQL, RESOLVE_WATCHLIST_SQL
 from ledgerlake.sources import documents, lists, store
@@ -91,7 +91,8 @@ def watchlist_load_status(watchlist: DataFrame, ticker_map: DataFrame, docs: Dat
     per_cik = docs.groupBy("cik").agg(
         F.count(F.lit(1)).alias("n_documents"), F.max("fetched_at").alias("latest_fetched_at")
     )
-    per_ticker = raw.groupBy("ticker").agg(
+    listed = broadcast_if_bounded(lists.watchlist_tickers(watchlist), bound_by=watchlist)
+    per_ticker = raw.join(listed, "ticker", "left_semi").groupBy("ticker").agg(
         F.count(F.lit(1)).alias("n_raw_rows"), F.max("filed").alias("latest_filed"),
         F.size(F.collect_set("concept")).cast("bigint").alias("n_concepts"),
     )

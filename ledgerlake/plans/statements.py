@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.catalogue import BALANCE_CONCEPTS, FLOW_CONCEPTS
+from ledgerlake.catalogue import ALL_CONCEPTS, BALANCE_CONCEPTS, FLOW_CONCEPTS
 from ledgerlake.operators import reconcile, statements
 from ledgerlake.plans.layers import publish_dataset
 from ledgerlake.sources.tables import read_table
@@ -13,10 +15,13 @@ from ledgerlake.sources.tables import read_table
 HISTORY_TICKER = "VRQX"
 
 
-def _income(spark: SparkSession, base_dir: str) -> DataFrame:
+def _income(spark: SparkSession, base_dir: str, concepts: Sequence[str] = FLOW_CONCEPTS, watched: bool = False) -> DataFrame:
+    """The income table of some concepts, for all companies or those on the watchlist; both are filtered before any shuffle."""
     raw = read_table(spark, base_dir, "raw_facts")
     tags = read_table(spark, base_dir, "concept_tags")
-    return statements.income_statement(reconcile.reconcile_quarterly(raw, tags, FLOW_CONCEPTS))
+    if watched:
+        raw = statements.filter_tickers(raw, read_table(spark, base_dir, "watchlist"))
+    return statements.income_statement(reconcile.reconcile_quarterly(raw, tags, concepts), concepts)
 
 
 def income_statement(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -38,8 +43,14 @@ def fill_gross_profit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def income_dashboard(spark: SparkSession, base_dir: str) -> DataFrame:
     """The dashboard's data: filled income rows of the watchlist tickers."""
-    watchlist = read_table(spark, base_dir, "watchlist")
-    return statements.filter_tickers(statements.fill_gross_profit(_income(spark, base_dir)), watchlist)
+    return statements.fill_gross_profit(_income(spark, base_dir, watched=True))
+
+
+def annual_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Annual totals beside the balances at the year's end, published as ``presentation.annual_report``."""
+    raw = read_table(spark, base_dir, "raw_facts")
+    kept = reconcile.kept_frames(raw, read_table(spark, base_dir, "concept_tags"), ALL_CONCEPTS)
+    return publish_dataset(spark, statements.annual_report(kept), "presentation", "annual_report")
 
 
 def annual_income_10k(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -59,9 +70,7 @@ def distinct_tickers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def net_income_series(spark: SparkSession, base_dir: str) -> DataFrame:
     """The dashboard chart: net income by ticker and end date for watchlist tickers."""
-    watchlist = read_table(spark, base_dir, "watchlist")
-    income = statements.filter_tickers(_income(spark, base_dir), watchlist)
-    return statements.metric_series(income, "ticker", "end_date", "net_income")
+    return statements.metric_series(_income(spark, base_dir, ["net_income"], watched=True), "ticker", "end_date", "net_income")
 
 
 def gross_profit_series(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -83,7 +92,8 @@ def balance_ratios(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def gross_margin_series(spark: SparkSession, base_dir: str) -> DataFrame:
     """Gross margin per company and quarter end from the filled income rows."""
-    return statements.gross_margin_series(statements.fill_gross_profit(_income(spark, base_dir)))
+    income = _income(spark, base_dir, ["revenue", "cost_of_revenue", "gross_profit"])
+    return statements.gross_margin_series(statements.fill_gross_profit(income))
 
 
 def cash_runway(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ would push filters made from either down to the scan and decode there again.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.joins import broadcast_if_bounded
@@ -163,6 +163,35 @@ def flatten_facts(docs: DataFrame, taxonomy: str = US_GAAP) -> DataFrame:
     return explode_facts(tags)
 
 
+def document_changes(docs: DataFrame) -> DataFrame:
+    """Facts that each document adds to or drops from the company's previous one.
+
+    Documents without a us-gaap fact are passed over, and a company's first one
+    has nothing to differ from. Every fact goes to two comparisons, with the
+    document before and the one after, and stays where only one side has it.
+    """
+    docs = spread_if_narrow(docs)
+    tags = F.when(is_valid_json("body"), decode("body")["facts"][US_GAAP])
+    usable = docs.where(count_facts(tags) > 0).select("cik", "doc_id", "fetched_at").distinct()
+    fetches = Window.partitionBy("cik").orderBy("fetched_at", "doc_id")
+    index = usable.select(
+        "cik", "doc_id", F.lag("doc_id").over(fetches).alias("before"), F.lead("doc_id").over(fetches).alias("after")
+    )
+    own = F.struct(F.col("doc_id").alias("doc_id"), F.col("before").alias("previous_doc_id"), F.lit("added").alias("change"))
+    next_ = F.struct(F.col("after").alias("doc_id"), F.col("doc_id").alias("previous_doc_id"), F.lit("removed").alias("change"))
+    index = index.where("before is not null or after is not null").select("cik", "doc_id", F.array(
+        F.when(F.col("before").isNotNull(), own), F.when(F.col("after").isNotNull(), next_)
+    ).alias("sides"))
+    compared = docs.join(broadcast_if_bounded(index, materialize=True), ["cik", "doc_id"])
+    compared = compared.select("cik", "sides", decode("body")["facts"][US_GAAP].alias("tags"))
+    facts = explode_facts(explode_tags(compared, ["cik", "sides"])).withColumn("side", F.explode("sides")).where("side is not null")
+    key = ["tag", "unit", *FACT_FIELDS]
+    found = facts.select("cik", "side.*", *key).groupBy("cik", "doc_id", "previous_doc_id", *key).agg(
+        F.min("change").alias("change"), F.max("change").alias("other")
+    )
+    return found.where("change = other").select("cik", "doc_id", "previous_doc_id", "change", *key)
+
+
 def list_company_tags(docs: DataFrame) -> DataFrame:
     """Tags of each cik's latest document, with units and fact entries per tag."""
     tags = explode_tags(latest_taxonomy(docs), ["cik"])

@@ -10,14 +10,47 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.keys import company_facts_url, normalize_ticker, pad_cik, strip_space
+from ledgerlake.operators.ordering import with_position
+from ledgerlake.session import checkpoint_root
 
 log = logging.getLogger(__name__)
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``line_no`` and ``line`` of a text file; only line feeds end lines, and splits of a large file are read in parallel."""
+    checkpoint_root(spark)
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("value").alias("line"), F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("read"),
+    )
+    return with_position(lines, [F.col("file"), F.col("block"), F.col("read")], "line_no").select("line_no", "line")
+
+
+def import_ticker_list(spark: SparkSession, path: str) -> DataFrame:
+    """``line_no, ticker, cik`` of a published ticker list: a ticker, a tab and a cik per line.
+
+    Lines without a tab have no cik. Only white space around the values goes.
+    """
+    tab = F.instr("line", "\t")
+    return read_lines(spark, path).select(
+        "line_no", _trimmed(F.substring_index("line", "\t", 1)).alias("ticker"),
+        F.when(tab > 0, _trimmed(F.substring("line", tab + 1, F.length("line")))).alias("cik"),
+    )
+
+
+def import_company_list(spark: SparkSession, path: str) -> DataFrame:
+    """``line_no, line`` of a published company list, without white space around the lines."""
+    return read_lines(spark, path).select("line_no", _trimmed(F.col("line")).alias("line"))
+
+
+def _trimmed(text: Column) -> Column:
+    return F.btrim(text, F.lit(" \t\r"))
+
+
 def normalized_ticker_lines(ticker_map: DataFrame) -> DataFrame:
     """Every ticker-map line as (line_no, ticker, cik), normalised."""
     return ticker_map.select(
