@@ -27,16 +27,16 @@ CLOSES = {
     "li": ({"li"}, {"ul", "ol"}),
     "dt": ({"dt", "dd"}, {"dl"}),
     "dd": ({"dt", "dd"}, {"dl"}),
-    "tr": ({"tr", "caption", "colgroup"}, {"table"}),
-    "td": ({"td", "th"}, {"tr", "table"}),
-    "th": ({"td", "th"}, {"tr", "table"}),
-    "thead": ({"thead", "tbody", "tfoot", "caption", "colgroup"}, {"table"}),
-    "tbody": ({"thead", "tbody", "tfoot", "caption", "colgroup"}, {"table"}),
-    "tfoot": ({"thead", "tbody", "tfoot", "caption", "colgroup"}, {"table"}),
     "option": ({"option"}, {"select"}),
     "body": ({"head"}, {"html"}),
 }
 CELLS = frozenset(("td", "th"))
+SECTIONS = frozenset(("thead", "tbody", "tfoot"))
+# A part of a table closes all that is open inside the nearest of these.
+TABLE_PARTS = dict.fromkeys(("caption", "colgroup", *SECTIONS), frozenset(("table",))) | {"tr": SECTIONS | {"table"}}
+TABLE_PARTS |= dict.fromkeys(CELLS, SECTIONS | {"table", "tr"})
+# What may stand in a head; anything else ends it.
+HEAD_PARTS = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 MAX_DEPTH = 200
 MAX_CELL_WIDTH = 60
 
@@ -65,13 +65,31 @@ class TreeBuilder(HTMLParser):
             if self.open[at].tag in within:
                 return
 
+    def _back_to(self, tags: frozenset[str]) -> None:
+        """Close what is open inside the nearest element of ``tags``, if the page has one open in this template."""
+        for at in range(len(self.open) - 1, 0, -1):
+            if self.open[at].tag in tags:
+                del self.open[at + 1 :]
+                return
+            if self.open[at].tag == "template":
+                return
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.open[-1].tag == "head" and tag not in HEAD_PARTS:
+            self.open.pop()
         if tag in BLOCKS:
             self._close({"p"}, {"table", "td", "th", "li", "div", "button"})
         if tag in CLOSES:
             self._close(*CLOSES[tag])
+        if tag in TABLE_PARTS:
+            self._back_to(TABLE_PARTS[tag])
+            if tag in CELLS and (self.open[-1].tag == "table" or self.open[-1].tag in SECTIONS):
+                self.handle_starttag("tr", [])
         node = Node(tag, dict(attrs))
         self.open[-1].children.append(node)
+        # A form between the cells of a table holds nothing, so that rows and cells stay the table's own.
+        if tag == "form" and (self.open[-1].tag in ("table", "tr") or self.open[-1].tag in SECTIONS):
+            return
         # Elements nested beyond any layout stay siblings, so rendering can't run out of stack.
         if tag not in VOID and len(self.open) < MAX_DEPTH:
             self.open.append(node)
@@ -80,9 +98,11 @@ class TreeBuilder(HTMLParser):
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
-        self._close({tag}, {"table"} if tag not in ("table", "html", "body") else set())
+        self._close({tag}, {"table", "template"} if tag not in ("table", "template", "html", "body") else set())
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1].tag == "head" and data.strip():
+            self.open.pop()
         self.open[-1].children.append(data)
 
 
@@ -150,21 +170,28 @@ def _inner(node: Node, keep: bool) -> list[str]:
 
 
 def _table(node: Node) -> list[str]:
-    """Rows of a table, each cell padded to its column's width; the last one of a row is not."""
-    lines, rows, stack = [], [], [iter(node.children)]
+    """Rows of a table, each cell padded to its column's width; the last one of a row is not.
+
+    Captions and whatever else stands outside the cells come before the rows.
+    """
+    loose, rows, stack = Layout(), [], [iter(node.children)]
     while stack:
         child = next(stack[-1], None)
         if child is None:
             stack.pop()
-        elif isinstance(child, Node) and not is_hidden(child):
+            loose.end_line()
+        elif isinstance(child, str) or child.tag not in TABLE_PARTS or child.tag == "caption":
+            _render(child, loose, False)
+        elif not is_hidden(child):
+            if child.tag in CELLS and rows:
+                rows[-1].append(_inner(child, False))
+                continue
             if child.tag == "tr":
-                rows.append([_inner(c, False) for c in child.children if isinstance(c, Node) and c.tag in CELLS and not is_hidden(c)])
-            elif child.tag in ("thead", "tbody", "tfoot"):
-                stack.append(iter(child.children))
-            else:
-                lines += _inner(child, False)
-        elif isinstance(child, str) and child.strip():
-            lines.append(" ".join(child.split()))
+                rows.append([])
+            loose.end_line()
+            stack.append(iter(child.children))
+    loose.end_line()
+    lines = loose.lines
     widths: list[int] = []
     for row in rows:
         for at, cell in enumerate(row):

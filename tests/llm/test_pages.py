@@ -15,6 +15,17 @@ def test_page_layout():
     assert page_text("<div>" * 5000 + "deep") == "deep"
 
 
+def test_text_survives_left_out_and_misplaced_tags():
+    assert page_text("<table><tr><form><td>A</td><td>B</td></form></tr></table>") == "A  B"
+    assert page_text("<table><form><tr><td>A</td><td>B</td></tr></form><tr><td>C<td>D</table>") == "A  B\nC  D"
+    assert page_text("<table><tr>loose <b>text</b><td>A</td><div>more</div><td>B</table>") == "loose text\nmore\nA  B"
+    assert page_text("<table><td>A<td>B<tr><td>C</table>") == "A  B\nC"
+    assert page_text("<table><tr><td>A<template><tr><td>no</td></tr></template><td>B</table>") == "A  B"
+    assert page_text("<table><tr><td>A<table><tr><td>x<td>y</table><td>B</table>") == "A     B\n\nx  y"
+    assert page_text("<head><title>T</title><p>Text") == page_text("<head><title>T</title>Text") == "Text"
+    assert page_text("<head>\n<meta charset=utf-8><style>x</style>\n</head>Text") == "Text"
+
+
 def test_rules_and_aliases(spark):
     rules = spark.createDataFrame([("com", "/", "allow"), ("bad.com", "/x/", "block")], "host string, path string, verdict string")
     urls = ["http://a.bad.com/x/1", "http://BAD.com/y", "http://notbad.com/x/1", "http://alias.org/", "http://far.org/", "http://both.org/", "nothing", None]
