@@ -3,13 +3,15 @@
 A tree is built from the tags, closing what HTML lets authors leave open, then
 rendered: hidden parts go, blocks start on their own lines with a blank line
 around those that have margins, list items get markers, and table cells are
-padded to align in columns. Nulls and empty pages give an empty text.
+padded to align in columns. Elements may be nested to any depth. Nulls and empty
+pages give an empty text.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Generator, Iterator
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -37,7 +39,6 @@ TABLE_PARTS = dict.fromkeys(("caption", "colgroup", *SECTIONS), frozenset(("tabl
 TABLE_PARTS |= dict.fromkeys(CELLS, SECTIONS | {"table", "tr"})
 # What may stand in a head; anything else ends it.
 HEAD_PARTS = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
-MAX_DEPTH = 200
 MAX_CELL_WIDTH = 60
 
 
@@ -55,28 +56,33 @@ class TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Node("html", {})
         self.open = [self.root]
+        # Where the open elements of each tag are, so that closing one needs no search.
+        self.places: dict[str, list[int]] = defaultdict(list)
+
+    def _nearest(self, tags: set[str] | frozenset[str]) -> int:
+        """Place of the nearest open element of ``tags``, or 0 for none."""
+        return max((self.places[tag][-1] for tag in tags if self.places[tag]), default=0)
+
+    def _cut(self, at: int) -> None:
+        """Close the open elements from place ``at`` on."""
+        while len(self.open) > at:
+            self.places[self.open.pop().tag].pop()
 
     def _close(self, tags: set[str] | frozenset[str], within: set[str]) -> None:
         """Close the nearest open element of ``tags`` unless an element of ``within`` lies nearer."""
-        for at in range(len(self.open) - 1, 0, -1):
-            if self.open[at].tag in tags:
-                del self.open[at:]
-                return
-            if self.open[at].tag in within:
-                return
+        at = self._nearest(tags)
+        if at and at >= self._nearest(within):
+            self._cut(at)
 
     def _back_to(self, tags: frozenset[str]) -> None:
         """Close what is open inside the nearest element of ``tags``, if the page has one open in this template."""
-        for at in range(len(self.open) - 1, 0, -1):
-            if self.open[at].tag in tags:
-                del self.open[at + 1 :]
-                return
-            if self.open[at].tag == "template":
-                return
+        at = self._nearest(tags)
+        if at > self._nearest({"template"}):
+            self._cut(at + 1)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.open[-1].tag == "head" and tag not in HEAD_PARTS:
-            self.open.pop()
+            self._cut(len(self.open) - 1)
         if tag in BLOCKS:
             self._close({"p"}, {"table", "td", "th", "li", "div", "button"})
         if tag in CLOSES:
@@ -90,8 +96,8 @@ class TreeBuilder(HTMLParser):
         # A form between the cells of a table holds nothing, so that rows and cells stay the table's own.
         if tag == "form" and (self.open[-1].tag in ("table", "tr") or self.open[-1].tag in SECTIONS):
             return
-        # Elements nested beyond any layout stay siblings, so rendering can't run out of stack.
-        if tag not in VOID and len(self.open) < MAX_DEPTH:
+        if tag not in VOID:
+            self.places[tag].append(len(self.open))
             self.open.append(node)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -102,7 +108,7 @@ class TreeBuilder(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if self.open[-1].tag == "head" and data.strip():
-            self.open.pop()
+            self._cut(len(self.open) - 1)
         self.open[-1].children.append(data)
 
 
@@ -161,15 +167,39 @@ class Layout:
             self.end_line(force=True)
 
 
-def _inner(node: Node, keep: bool) -> list[str]:
-    layout = Layout()
+# A step of the rendering yields the steps it needs done first and is sent their results.
+Step = Generator["Step", list[str] | None, list[str] | None]
+
+
+def _done(step: Step) -> list[str] | None:
+    """Result of a step; the steps under way are kept in a list, as pages nest deeper than calls can."""
+    steps, result = [step], None
+    while steps:
+        try:
+            steps.append(steps[-1].send(result))
+            result = None
+        except StopIteration as end:
+            steps.pop()
+            result = end.value
+    return result
+
+
+def _children(node: Node, layout: Layout, keep: bool) -> Step:
     for child in node.children:
-        _render(child, layout, keep)
+        if isinstance(child, str):
+            layout.text(child, keep)
+        else:
+            yield _render(child, layout, keep)
+
+
+def _inner(node: Node, keep: bool) -> Step:
+    layout = Layout()
+    yield _children(node, layout, keep)
     layout.end_line()
     return layout.lines
 
 
-def _table(node: Node) -> list[str]:
+def _table(node: Node) -> Step:
     """Rows of a table, each cell padded to its column's width; the last one of a row is not.
 
     Captions and whatever else stands outside the cells come before the rows.
@@ -180,11 +210,13 @@ def _table(node: Node) -> list[str]:
         if child is None:
             stack.pop()
             loose.end_line()
-        elif isinstance(child, str) or child.tag not in TABLE_PARTS or child.tag == "caption":
-            _render(child, loose, False)
+        elif isinstance(child, str):
+            loose.text(child)
+        elif child.tag not in TABLE_PARTS or child.tag == "caption":
+            yield _render(child, loose, False)
         elif not is_hidden(child):
-            if child.tag in CELLS and rows:
-                rows[-1].append(_inner(child, False))
+            if child.tag in CELLS:
+                rows[-1].append((yield _inner(child, False)))
                 continue
             if child.tag == "tr":
                 rows.append([])
@@ -203,10 +235,7 @@ def _table(node: Node) -> list[str]:
     return lines
 
 
-def _render(node: Node | str, layout: Layout, keep: bool) -> None:
-    if isinstance(node, str):
-        layout.text(node, keep)
-        return
+def _render(node: Node, layout: Layout, keep: bool) -> Step:
     if is_hidden(node):
         return
     tag = node.tag
@@ -218,21 +247,19 @@ def _render(node: Node | str, layout: Layout, keep: bool) -> None:
         around = layout.margin if tag in SPACED else layout.end_line
         around()
         if tag == "table":
-            layout.block(_table(node))
+            layout.block((yield _table(node)))
         elif tag in ("ul", "ol"):
-            _list(node, layout)
+            yield _list(node, layout)
         elif tag in ("blockquote", "dd"):
-            layout.block([f"  {line}" if line else "" for line in _inner(node, keep)])
+            layout.block([f"  {line}" if line else "" for line in (yield _inner(node, keep))])
         else:
-            for child in node.children:
-                _render(child, layout, keep or tag == "pre")
+            yield _children(node, layout, keep or tag == "pre")
         around()
     else:
-        for child in node.children:
-            _render(child, layout, keep)
+        yield _children(node, layout, keep)
 
 
-def _list(node: Node, layout: Layout) -> None:
+def _list(node: Node, layout: Layout) -> Step:
     start = node.attrs.get("start") or ""
     number = int(start) if re.fullmatch(r"-?\d{1,9}", start) else 1
     for child in node.children:
@@ -241,17 +268,19 @@ def _list(node: Node, layout: Layout) -> None:
                 continue
             marker = f"{number}. " if node.tag == "ol" else "* "
             number += 1
-            lines = _inner(child, False) or [""]
+            lines = (yield _inner(child, False)) or [""]
             layout.block([marker + lines[0], *(" " * len(marker) + line if line else "" for line in lines[1:])])
+        elif isinstance(child, str):
+            layout.text(child)
         else:
-            _render(child, layout, False)
+            yield _render(child, layout, False)
 
 
 def page_text(html: str | None) -> str:
     builder = TreeBuilder()
     builder.feed(html or "")
     builder.close()
-    return "\n".join(_inner(builder.root, False)).strip("\n")
+    return "\n".join(_done(_inner(builder.root, False))).strip("\n")
 
 
 def visible_text(html: Column) -> Column:

@@ -26,6 +26,14 @@ def test_text_survives_left_out_and_misplaced_tags():
     assert page_text("<head>\n<meta charset=utf-8><style>x</style>\n</head>Text") == "Text"
 
 
+def test_elements_count_at_any_depth():
+    inner = "<p>a<script>no</script><style>no</style><i style='display:none'>no</i><table><tr><td>b<td>c</table>"
+    for opening in ("<div>", "<font>", "<b><span>"):
+        assert page_text(opening * 20_000 + inner) == "a\n\nb  c"
+    assert page_text("<ul><li>" * 300 + "x").endswith("* x")
+    assert page_text("<table><tr><td>" * 3000 + "x") == "x"
+
+
 def test_rules_and_aliases(spark):
     rules = spark.createDataFrame([("com", "/", "allow"), ("bad.com", "/x/", "block")], "host string, path string, verdict string")
     urls = ["http://a.bad.com/x/1", "http://BAD.com/y", "http://notbad.com/x/1", "http://alias.org/", "http://far.org/", "http://both.org/", "nothing", None]
