@@ -32,8 +32,9 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def linked_url(url: str, html: str) -> str | None:
-    """The address that a page names as its canonical one or forwards to."""
+def linked_urls(url: str, html: str) -> list[str]:
+    """Every address that a page names as a canonical one or forwards to; those that can't be parsed are left out."""
+    linked = {}
     for tag in re.findall(r"<(?:link|meta)\b[^>]*>", html, re.I):
         found = re.findall(r"""([\w-]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", tag)
         values = {name.lower(): unescape(a or b or c) for name, a, b, c in found}
@@ -44,10 +45,10 @@ def linked_url(url: str, html: str) -> str | None:
             target = (re.findall(r"""url\s*=\s*['"]?([^'"]+)""", values.get("content", ""), re.I) or [None])[0]
         if target:
             try:
-                return urljoin(url, target.strip())
+                linked[urljoin(url, target.strip())] = True
             except ValueError:
-                return None
-    return None
+                continue
+    return list(linked)
 
 
 def page_links(pages: DataFrame) -> DataFrame:
@@ -55,12 +56,14 @@ def page_links(pages: DataFrame) -> DataFrame:
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            urls = batch["url"].to_pylist()
-            aliases = [linked_url(url, html) for url, html in zip(urls, batch["html"].to_pylist())]
-            yield pa.RecordBatch.from_pydict({"url": pa.array(urls, pa.string()), "alias": pa.array(aliases, pa.string())})
+            pages = zip(batch["url"].to_pylist(), batch["html"].to_pylist())
+            found = [(url, alias) for url, html in pages for alias in linked_urls(url, html)]
+            yield pa.RecordBatch.from_pydict({
+                "url": pa.array([url for url, _ in found], pa.string()), "alias": pa.array([alias for _, alias in found], pa.string())
+            })
 
     naming = pages.select("url", "html").where(F.col("url").isNotNull() & F.col("html").rlike("(?i)canonical|http-equiv"))
-    return naming.mapInArrow(links, "url string, alias string").where("alias is not null")
+    return naming.mapInArrow(links, "url string, alias string")
 
 
 def matched_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:

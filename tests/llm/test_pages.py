@@ -48,9 +48,19 @@ def test_rules_and_aliases(spark):
 
 
 def test_page_links():
-    assert url_rules.linked_url("http://a.org/b/c", "<LINK href='../d?x=1&amp;y' rel=canonical>") == "http://a.org/d?x=1&y"
-    assert url_rules.linked_url("http://a.org/", '<meta http-equiv="refresh" content="0; url=http://b.org/">') == "http://b.org/"
-    assert url_rules.linked_url("http://a.org/", '<link rel="icon" href="i.png">') is None
+    assert url_rules.linked_urls("http://a.org/b/c", "<LINK href='../d?x=1&amp;y' rel=canonical>") == ["http://a.org/d?x=1&y"]
+    assert url_rules.linked_urls("http://a.org/", '<meta http-equiv="refresh" content="0; url=http://b.org/">') == ["http://b.org/"]
+    assert url_rules.linked_urls("http://a.org/", '<link rel="icon" href="i.png">') == []
+
+
+def test_every_link_of_a_page_counts(spark):
+    html = """<meta http-equiv=refresh content='300; url=http://a.org/'><link rel=canonical href="http://[bad/">
+        <link rel=canonical href="http://bad.com/x/1"><meta http-equiv=refresh content="0; url=/b"><link rel=canonical href="/b">"""
+    pages = spark.createDataFrame([("http://a.org/", html), ("http://c.org/", "canonical")], "url string, html string")
+    links = url_rules.page_links(pages)
+    assert sorted(map(tuple, links.collect())) == [("http://a.org/", to) for to in ("http://a.org/", "http://a.org/b", "http://bad.com/x/1")]
+    rules = spark.createDataFrame([("bad.com", "/x/", "block")], "host string, path string, verdict string")
+    assert {r.url: r.verdict for r in url_rules.judged_urls(pages, links, rules).collect()}["http://a.org/"] == "block"
 
 
 def test_archives_give_back_their_pages(spark, tmp_path):
