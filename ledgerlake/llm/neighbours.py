@@ -3,12 +3,12 @@
 Each distinct vector is a node. A first graph links nodes that stand close when
 sorted by random hyperplanes. Rounds of neighbours of neighbours then improve
 it: around every node, those it points to and those pointing to it are
-introduced to each other, and each keeps its nearest. Queries walk the graph
-from random places, always opening the nearest nodes not opened yet, all
-queries in the same joins.
+introduced to each other, and each keeps its nearest, until hardly an edge
+changes. Queries walk the graph from their own nodes, opening the nearest nodes
+not opened yet until none is left, all queries in the same joins.
 
 Vectors that are null, zero, or hold null or non-finite components take no
-part. The graph is approximate: more neighbours, rounds or a wider walk find more.
+part. The graph is approximate: more neighbours or a wider walk find more.
 """
 
 from __future__ import annotations
@@ -23,11 +23,11 @@ from pyspark.sql import functions as F
 from ledgerlake.llm.storing import stored
 
 DEGREE = 20
-ROUNDS = 4
+# The graph has settled when a round changes at most this share of its edges.
+SETTLED = 0.001
 SORTINGS = 3
 LEAF = 128
 WALK_WIDTH = 400
-WALK_STEPS = 12
 EDGES = "id long, other long, d float"
 
 
@@ -86,7 +86,7 @@ def first_edges(nodes: DataFrame, seed: int, degree: int) -> DataFrame:
     return signed.repartitionByRange("sign").sortWithinPartitions("sign").mapInArrow(link, EDGES)
 
 
-def build_graph(nodes: DataFrame, degree: int = DEGREE, rounds: int = ROUNDS) -> DataFrame:
+def build_graph(nodes: DataFrame, degree: int = DEGREE) -> DataFrame:
     """Edges ``id, other, d`` from each node of ``id, vector`` to near ones; ``d`` is the squared distance."""
 
     def introduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,16 +106,20 @@ def build_graph(nodes: DataFrame, degree: int = DEGREE, rounds: int = ROUNDS) ->
         edges = edges.union(first_edges(nodes, seed, degree))
     edges = stored(_kept(edges.groupBy("id", "other").agg(F.min("d").alias("d")), "id", degree), "graph")
     vectors = nodes.select(F.col("id").alias("other"), "vector")
-    for _ in range(rounds):
+    settled = False
+    while not settled:
         back = _kept(edges, "other", degree).select(F.col("other").alias("id"), F.col("id").alias("other"))
         around = edges.select("id", "other").union(back).distinct().join(vectors, "other")
         around = around.groupBy("id").agg(F.collect_list(F.struct("other", "vector")).alias("around"))
-        met = around.select("around").mapInArrow(introduce, EDGES).union(edges)
-        edges = stored(_kept(met.groupBy("id", "other").agg(F.min("d").alias("d")), "id", degree), "graph")
-    return edges
+        met = around.select("around").mapInArrow(introduce, EDGES).withColumn("changed", F.lit(True))
+        met = met.union(edges.select("id", "other", "d", F.lit(False))).groupBy("id", "other").agg(F.min("d").alias("d"), F.min("changed").alias("changed"))
+        edges = stored(_kept(met, "id", degree), "graph")
+        count, changed = edges.agg(F.count("*"), F.count_if("changed")).first()
+        settled = changed <= SETTLED * count
+    return edges.drop("changed")
 
 
-def walk(queries: DataFrame, nodes: DataFrame, edges: DataFrame, width: int = WALK_WIDTH, steps: int = WALK_STEPS) -> DataFrame:
+def walk(queries: DataFrame, nodes: DataFrame, edges: DataFrame, width: int = WALK_WIDTH) -> DataFrame:
     """``query, node`` for the ``width`` nearest nodes that each of ``query, start, target`` rows reaches.
 
     ``start`` is the node a walk begins at and ``target`` the vector that is looked for.
@@ -124,15 +128,13 @@ def walk(queries: DataFrame, nodes: DataFrame, edges: DataFrame, width: int = WA
     distance = F.aggregate(F.zip_with("vector", "target", lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda s, v: s + v)
     near = Window.partitionBy("query").orderBy("d", "node")
     reached = queries.select("query", F.col("start").alias("node"), F.lit(0.0).alias("d"), F.lit(False).alias("opened"))
-    for _ in range(steps):
+    while not reached.where("not opened").isEmpty():
         ahead = reached.where("not opened").join(links, F.col("node") == F.col("id")).select("query", F.col("other").alias("node")).distinct()
         ahead = ahead.join(reached.select("query", "node"), ["query", "node"], "left_anti")
         ahead = ahead.join(nodes, F.col("node") == F.col("id")).join(queries.select("query", "target"), "query")
         ahead = ahead.select("query", "node", distance.alias("d"), F.lit(False).alias("opened"))
         reached = reached.withColumn("opened", F.lit(True)).union(ahead).withColumn("_n", F.row_number().over(near))
         reached = stored(reached.where(F.col("_n") <= width).drop("_n"), "walk")
-        if reached.where("not opened").isEmpty():
-            break
     return reached.select("query", "node")
 
 
