@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import contamination, html_text, language_model, neighbours, piece_codec, repeats, simhash, toxicity, url_rules, warc
+from ledgerlake.llm import contamination, filter_audit, html_text, language_model, neighbours, piece_codec, repeats, simhash, toxicity, url_rules, warc
 from ledgerlake.session import work_dir
 from ledgerlake.sources.tables import read_table
 
@@ -147,3 +147,13 @@ def similar_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     vectors = read_table(spark, base_dir, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
     found = neighbours.nearest(vectors, vectors.where(F.col("id") % 100 == 0))
     return found.select(F.col("query").alias("query_id"), "rank", F.col("id").alias("vec_id"), F.col("distance").alias("score"))
+
+
+def filter_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What five text filters remove from each language, in every order of applying them."""
+    docs = read_table(spark, base_dir, "documents").select(F.col("doc_id").alias("id"), F.col("lang").alias("part"), "text")
+    labels = read_table(spark, base_dir, "labels").groupBy(F.col("doc_id").alias("id")).agg(
+        (F.max("quality") == 1).alias("good"), (F.max("toxic") == 1).alias("toxic")
+    )
+    rows = filter_audit.failures(docs).join(labels, "id", "left")
+    return filter_audit.interactions(rows, labels=("good", "toxic"))
