@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import contamination, filter_audit, html_text, language_model, neighbours, piece_codec, repeats, simhash, toxicity, url_rules, warc
+from ledgerlake.llm import contamination, filter_audit, html_text, language_model, minhash, neighbours, piece_codec, repeats, simhash, toxicity, url_rules, warc
 from ledgerlake.session import work_dir
 from ledgerlake.sources.tables import read_table
 
@@ -157,3 +157,11 @@ def filter_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     rows = filter_audit.failures(docs).join(labels, "id", "left")
     return filter_audit.interactions(rows, labels=("good", "toxic"))
+
+
+def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents that share most of their four-word shingles; the first of each is kept."""
+    docs = read_table(spark, base_dir, "documents").select(F.col("doc_id").alias("id"), "text")
+    return minhash.near_duplicates(docs).select(
+        F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"), F.col("id").eqNullSafe(F.col("component")).alias("kept")
+    )
