@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,12 +31,15 @@ WINDOW = 10
 SAMPLED = 8
 # Text of benchmark items that tasks hold at a time.
 BLOCK_BYTES = 16_000_000
+# Text of documents that is indexed at a time.
+SHARD_BYTES = 4_000_000
 WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 # Lower-cases A-Z and turns whatever separates words into spaces.
 PLAIN = bytes(b if WORD.fullmatch(bytes([b])) else 32 for b in bytes(range(256)).lower())
 FOUND = pa.struct({
-    "n_words": pa.int64(), "starts": pa.list_(pa.int64()), "ends": pa.list_(pa.int64()), "items": pa.list_(pa.string()),
+    "n_words": pa.int64(), "starts": pa.list_(pa.int64()), "ends": pa.list_(pa.int64()), "items": pa.list_(pa.string()), "rest": pa.string(),
 })
+FOUND_TYPE = "struct<n_words: long, starts: array<long>, ends: array<long>, items: array<string>, rest: string>"
 
 
 def split_plain(text: str | None) -> list[bytes]:
@@ -163,67 +167,77 @@ def search_shard(texts: list[list[bytes]], passages: Passages) -> tuple[np.ndarr
     return doc, at - begins[doc], window
 
 
-def find_passages(text: Column, passages: Passages, earlier: Column) -> Column:
+def shards(texts: pa.Array) -> Iterator[slice]:
+    """Consecutive texts of about ``SHARD_BYTES`` together, or one that is longer."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
+    bounds = np.flatnonzero(np.diff(ends // SHARD_BYTES, prepend=0, append=-1)) if len(ends) else []
+    for start, end in zip([0, *bounds], [*bounds, len(ends)]):
+        if start < end:
+            yield slice(start, end)
+
+
+def without_spans(text: str | None, starts: np.ndarray, ends: np.ndarray) -> str | None:
+    """The text without these spans of words; what stands around them stays as it is."""
+    if not text or not len(starts):
+        return text
+    raw, parts, at = text.encode(), [], 0
+    places = [match.span() for match in WORD.finditer(raw.lower())]
+    for start, end in zip(starts, ends):
+        parts.append(raw[at : places[start][0]])
+        at = places[end - 1][1]
+    return b"".join([*parts, raw[at:]]).decode()
+
+
+def find_passages(text: Column, passages: Passages, earlier: Column, cut: bool = False) -> Column:
     """A struct of the word count, the merged spans of words that windows cover, and the items they are from.
 
     ``earlier`` holds such structs from other items, or nulls, and is merged in.
+    With ``cut``, ``rest`` is the text without the spans.
     """
 
-    @F.arrow_udf("struct<n_words: long, starts: array<long>, ends: array<long>, items: array<string>>")
+    def find_in(batch: pa.Array, before: pa.Array) -> pa.Array:
+        texts = [split_plain(text.as_py()) for text in batch]
+        doc, start, window = search_shard(texts, passages)
+        order = np.argsort(doc, kind="stable")
+        doc, start, window = doc[order], start[order], window[order]
+        bounds = np.searchsorted(doc, np.arange(len(texts) + 1))
+        rows = []
+        for k, words in enumerate(texts):
+            own = slice(bounds[k], bounds[k + 1])
+            starts, ends = start[own], start[own] + passages.lengths[window[own]]
+            items = set().union(*(passages.items[w] for w in np.unique(window[own])))
+            if before[k].is_valid:
+                old = before[k].as_py()
+                starts, ends = np.append(starts, old["starts"]).astype(int), np.append(ends, old["ends"]).astype(int)
+                items |= set(old["items"])
+            edges = np.diff(covered(len(words), starts, ends).astype(np.int8), prepend=0, append=0) if len(starts) else np.zeros(0)
+            starts, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
+            rest = without_spans(batch[k].as_py(), starts, ends) if cut else None
+            rows.append({"n_words": len(words), "starts": starts, "ends": ends, "items": sorted(items), "rest": rest})
+        return pa.array(rows, FOUND)
+
+    @F.arrow_udf(FOUND_TYPE)
     def find(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for batch, before in batches:
-            texts = [split_plain(text.as_py()) for text in batch]
-            doc, start, window = search_shard(texts, passages)
-            order = np.argsort(doc, kind="stable")
-            doc, start, window = doc[order], start[order], window[order]
-            bounds = np.searchsorted(doc, np.arange(len(texts) + 1))
-            rows = []
-            for k, words in enumerate(texts):
-                own = slice(bounds[k], bounds[k + 1])
-                starts, ends = start[own], start[own] + passages.lengths[window[own]]
-                items = set().union(*(passages.items[w] for w in np.unique(window[own])))
-                if before[k].is_valid:
-                    old = before[k].as_py()
-                    starts, ends = np.append(starts, old["starts"]).astype(int), np.append(ends, old["ends"]).astype(int)
-                    items |= set(old["items"])
-                edges = np.diff(covered(len(words), starts, ends).astype(np.int8), prepend=0, append=0) if len(starts) else np.zeros(0)
-                rows.append({"n_words": len(words), "starts": np.flatnonzero(edges == 1), "ends": np.flatnonzero(edges == -1), "items": sorted(items)})
-            yield pa.array(rows, FOUND)
+            yield pa.concat_arrays([pa.array([], FOUND), *(find_in(batch[own], before[own]) for own in shards(batch))])
 
     return find(text, earlier)
 
 
-def contaminated(docs: DataFrame, items: DataFrame, size: int = WINDOW) -> DataFrame:
-    """``docs`` (with ``text``) and a column ``found`` of the passages of ``items`` (``id, text``) in it."""
+def contaminated(docs: DataFrame, items: DataFrame, size: int = WINDOW, cut: bool = False) -> DataFrame:
+    """``docs`` (with ``text``) and a column ``found`` of the passages of ``items`` (``id, text``) in it.
+
+    With ``cut``, ``found.rest`` is the text without them. A column ``found`` of ``docs`` is replaced.
+    """
     items = items.select(F.col("id").cast("string"), "text")
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = total // BLOCK_BYTES + 1
-    found = F.lit(None).cast("struct<n_words: long, starts: array<long>, ends: array<long>, items: array<string>>")
-    docs = docs.withColumn("found", found)
+    docs = docs.withColumn("found", F.lit(None).cast(FOUND_TYPE))
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block).collect()
-        docs = docs.withColumn("found", find_passages(F.col("text"), Passages([tuple(row) for row in rows], size), F.col("found")))
-        if block + 1 < blocks:
+        last = block + 1 == blocks
+        passages = Passages([tuple(row) for row in rows], size)
+        docs = docs.withColumn("found", find_passages(F.col("text"), passages, F.col("found"), cut and last))
+        if not last:
             docs = stored(docs, "contaminated")
     return docs
-
-
-def without_passages(text: Column, found: Column) -> Column:
-    """Each text without its found spans of words; what stands around them stays as it is."""
-
-    @F.arrow_udf("string")
-    def cut(texts: pa.Array, found: pa.Array) -> pa.Array:
-        rows = []
-        for text, spans in zip(texts, found):
-            text, spans = text.as_py(), spans.as_py()
-            if text and spans and spans["starts"]:
-                raw, parts, at = text.encode(), [], 0
-                places = [match.span() for match in WORD.finditer(raw.lower())]
-                for start, end in zip(spans["starts"], spans["ends"]):
-                    parts.append(raw[at : places[start][0]])
-                    at = places[end - 1][1]
-                text = b"".join([*parts, raw[at:]]).decode()
-            rows.append(text)
-        return pa.array(rows, pa.string())
-
-    return cut(text, found)

@@ -95,8 +95,9 @@ def test_benchmark_passages(spark, monkeypatch):
     expected = {1: ([1], [5], ["1"]), 2: ([1], [12], ["2"]), 6: ([0], [3], []), 8: ([0], [20], ["2"])}
     for block_bytes in (contamination.BLOCK_BYTES, 20):
         monkeypatch.setattr(contamination, "BLOCK_BYTES", block_bytes)
-        found = contamination.contaminated(docs, items)
+        monkeypatch.setattr(contamination, "SHARD_BYTES", block_bytes)
+        found = contamination.contaminated(docs, items, cut=True)
         got = {r.id: (r.found.starts, r.found.ends, r.found["items"]) for r in found.collect()}
         assert got == {k: expected.get(k, ([], [], [])) for k in range(1, 9)}
-    left = {r.id: r.text for r in found.select("id", contamination.without_passages(F.col("text"), F.col("found")).alias("text")).collect()}
+    left = {r.id: r.text for r in found.select("id", F.col("found.rest").alias("text")).collect()}
     assert (left[1], left[3], left[5], left[6]) == ("see  run", None, "quick brown", ", the end")
