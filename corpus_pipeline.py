@@ -50,8 +50,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents without the passages that benchmark items have."""
     items = read_table(spark, base_dir, "benchmark").select(F.col("item_id").alias("id"), "text")
-    found = contamination.contaminated(_packed(docs), items)
-    return _with_text(found, docs.columns, contamination.without_passages(F.col("text"), F.col("found")))
+    found = contamination.contaminated(_packed(docs), items, cut=True)
+    return _with_text(found, docs.columns, F.col("found.rest"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
