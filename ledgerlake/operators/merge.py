@@ -7,6 +7,10 @@ stored value is never updated and a replay adds nothing. For a new key, every
 row from the earliest document holding it (fetched_at, then doc_id) is added,
 repeats included, as loading the documents one after another would.
 
+A stream takes documents as they land. Where a document comes in after a later one
+that the same stream has loaded a filing from, the filing's rows are replaced, so
+that the order of landing makes no difference.
+
 Plan shape: stored keys are removed before the earliest-document window, since a
 new document repeats its company's whole history and most of it is stored
 already. The stored side contributes only its key columns, pre-filtered by a broadcast semi-join to the tickers the
@@ -68,9 +72,27 @@ def new_facts(batch: DataFrame, existing: DataFrame, tickers: DataFrame) -> Data
 
 
 def merge_candidates(candidates: DataFrame, existing: DataFrame, labels: Dimension) -> DataFrame:
-    """Rows the insert-only merge adds: earliest document per new key, as raw fact columns."""
+    """Rows the insert-only merge adds: those of the earliest document per new key, with that document."""
+    tickers = labels.side("ticker", distinct=True)
+    rows = first_document_rows(new_facts(candidates, existing, tickers))
+    return rows.select(*RAW_FACT_COLUMNS, "fetched_at", "doc_id", F.lit(None).cast("string").alias("replaces"))
+
+
+def merge_streamed(candidates: DataFrame, existing: DataFrame, labels: Dimension, stream: str) -> DataFrame:
+    """Like ``merge_candidates``, and filings that the stream itself has from a later document are replaced.
+
+    ``existing`` says which load and document each stored row came from, and
+    loads of the stream have ids that start with ``stream``.
+    """
     tickers = labels.side("ticker", distinct=True)
-    return first_document_rows(new_facts(candidates, existing, tickers)).select(*RAW_FACT_COLUMNS)
+    own = F.col("load").startswith(stream)
+    source = F.struct(F.when(own, F.col("load")).alias("load"), "fetched_at", "doc_id")
+    # A row that another load added sorts first and keeps its filing as it is.
+    state = existing.join(tickers, "ticker", "left_semi").groupBy(*[F.col(k).alias(f"_s_{k}") for k in MERGE_KEY]).agg(F.min(source).alias("_state"))
+    known = candidates.join(state, [candidates[k].eqNullSafe(state[f"_s_{k}"]) for k in MERGE_KEY], "left")
+    earlier = F.struct("fetched_at", "doc_id") < F.struct("_state.fetched_at", "_state.doc_id")
+    known = known.where(F.col("_state").isNull() | (F.col("_state.load").isNotNull() & earlier))
+    return first_document_rows(known).select(*RAW_FACT_COLUMNS, "fetched_at", "doc_id", F.col("_state.load").alias("replaces"))
 
 
 def dropped_facts(candidates: DataFrame, existing: DataFrame, labels: Dimension) -> DataFrame:

@@ -18,6 +18,7 @@ from ledgerlake.operators import merge
 from ledgerlake.operators.joins import bounded_dimension, broadcast_if_bounded
 from ledgerlake.plans.documents import VALID_DOCS_SQL
 from ledgerlake.plans.lists import READ_TICKER_MAP_SQL, RESOLVE_WATCHLIST_SQL
+from ledgerlake.schemas import RAW_FACT_COLUMNS
 from ledgerlake.sources import documents, lists, store
 from ledgerlake.sources.tables import read_table
 
@@ -40,20 +41,23 @@ def quarantine(docs: DataFrame, store_path: str, load_id: str) -> str:
 
 def load_documents(spark: SparkSession, docs: DataFrame, labels: DataFrame, concept_tags: DataFrame,
                    store_path: str, load_id: str | None = None,
-                   labels_bound: DataFrame | None = None) -> tuple[str, DataFrame, str]:
+                   labels_bound: DataFrame | None = None, stream: str | None = None) -> tuple[str, DataFrame, str]:
     """Merge the documents' candidate facts into the store; returns (load id, added rows, quarantine folder).
 
     ``labels`` maps cik to ticker; ``labels_bound`` is the stored list they come
-    from (watchlist or ticker map), whose row count bounds theirs.
+    from (watchlist or ticker map), whose row count bounds theirs. Loads of a
+    ``stream`` replace what it has from later documents.
     """
     load_id = load_id or store.new_load_id()
     q = quarantine(docs, store_path, load_id)
     dim = bounded_dimension(labels, bound_by=labels_bound)
     candidates = merge.document_facts(docs, dim, concept_tags)
-    added = merge.merge_candidates(candidates, store.read_store(spark, store_path), dim)
-    staged = store.stage(added, store_path, load_id)
-    store.append(staged, store_path)
-    return load_id, staged, q
+    # A few numbers at most: the parts of the store that hold the documents' companies.
+    parts = docs.select("cik").distinct().join(dim.side("cik", "ticker"), "cik").select(store.part_of("ticker")).distinct().collect()
+    existing = store.read_sources(spark, store_path, [row[0] for row in parts])
+    added = merge.merge_streamed(candidates, existing, dim, stream) if stream else merge.merge_candidates(candidates, existing, dim)
+    staged = store.add_load(added, store_path, load_id)
+    return load_id, staged.select(*RAW_FACT_COLUMNS), q
 
 
 def ingest_company_facts(spark: SparkSession, docs: DataFrame, watchlist: DataFrame, ticker_map: DataFrame,

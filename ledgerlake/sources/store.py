@@ -1,15 +1,20 @@
-"""The raw fact store: one Parquet dataset partitioned by concept, append-only.
+"""The raw fact store: one Parquet dataset of facts, append-only.
 
-Loads never rewrite stored files. Each load first stages the rows it adds under
+Files lie by concept and by part, a hash of the ticker that leads the merge key
+(ticker, tag, accn), so a load reads only the parts that its companies fall into.
+Each row names the load and the document that it came from. That is the state by
+which a later load can tell whether it has an earlier document for a filing.
+
+Loads never rewrite stored files. Each load first stages its rows under
 ``<store>/_loads/<load id>`` (folders starting with ``_`` are invisible to
-readers of the store), then appends the staged rows. The staged copy is both the
-load's result and its audit record, and it keeps the result stable after the
-append, when recomputing "rows not yet stored" would give nothing.
-
-Rows are written clustered by the merge key (ticker, tag, accn), so all rows
-of one filing and tag land in one file: a load interrupted mid-write leaves
-each key either fully stored or absent, and the insert-only merge of a rerun
-adds exactly the missing keys.
+readers of the store), then appends them, and notes that it is complete. A load
+that is repeated gets the rows it staged the first time. Only if it never became
+complete are they compared with what it has stored already. All rows of a filing
+and tag lie in one file, so each is either stored in full or absent.
+
+A filing that is loaded again from an earlier document replaces its rows: they
+are appended, and the load they replace is noted under ``<store>/_replaced``,
+which ``read_store`` leaves out.
 """
 
 from __future__ import annotations
@@ -18,13 +23,16 @@ import uuid
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from ledgerlake.schemas import RAW_FACT_COLUMNS, RAW_FACTS_LOADED
 
 MERGE_KEY = ("ticker", "tag", "accn")
+PARTS = 16
+# Where a stored row came from; null for rows that no load has added.
+SOURCE = {"load": "string", "fetched_at": "timestamp", "doc_id": "bigint"}
 
 
 def new_load_id(prefix: str = "load") -> str:
@@ -41,10 +49,33 @@ def read_if_stored(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+def part_of(ticker: Column | str) -> Column:
+    """The part of the store that holds a ticker."""
+    return F.pmod(F.xxhash64(ticker), F.lit(PARTS)).cast("int")
+
+
+def read_sources(spark: SparkSession, store: str, parts: list[int] | None = None) -> DataFrame:
+    """Stored raw facts that nothing has replaced, with ``SOURCE``, from some parts or all."""
+    stored = read_if_stored(spark, store)
+    if stored is None:
+        return spark.createDataFrame([], RAW_FACTS_LOADED).select("*", *(F.lit(None).cast(kind).alias(name) for name, kind in SOURCE.items()))
+    if parts is not None and "part" in stored.columns:
+        stored = stored.where(F.col("part").isin(parts))
+    source = [F.col(name) if name in stored.columns else F.lit(None).cast(kind).alias(name) for name, kind in SOURCE.items()]
+    replaced = read_if_stored(spark, f"{store.rstrip('/')}/_replaced")
+    stored = stored.select(*RAW_FACT_COLUMNS, *source)
+    return stored if replaced is None else without_replaced(stored, replaced)
+
+
+def without_replaced(rows: DataFrame, replaced: DataFrame) -> DataFrame:
+    """Rows whose merge key and load are not among the replaced ones."""
+    gone = replaced.select(*(F.col(name).alias(f"_r_{name}") for name in (*MERGE_KEY, "load"))).distinct()
+    return rows.join(gone, [rows[name].eqNullSafe(gone[f"_r_{name}"]) for name in (*MERGE_KEY, "load")], "left_anti")
+
+
 def read_store(spark: SparkSession, store: str) -> DataFrame:
     """The stored raw facts; an empty table with the loaded schema when nothing is stored yet."""
-    stored = read_if_stored(spark, store)
-    return spark.createDataFrame([], RAW_FACTS_LOADED) if stored is None else stored.select(*RAW_FACT_COLUMNS)
+    return read_sources(spark, store).select(*RAW_FACT_COLUMNS)
 
 
 def _aligned(rows: DataFrame, target: DataFrame) -> DataFrame:
@@ -54,18 +85,17 @@ def _aligned(rows: DataFrame, target: DataFrame) -> DataFrame:
     changed = [~F.col(c).eqNullSafe(F.col(c).try_cast(types[c]).try_cast(given[c])) for c in differing]
     if changed and not rows.where(reduce(or_, changed)).isEmpty():
         raise ValueError(f"nothing was appended: some values of {', '.join(differing)} don't fit the stored types")
-    return rows.select(*[F.col(c).cast(types[c]).alias(c) for c in RAW_FACT_COLUMNS])
+    return rows.withColumns({c: F.col(c).cast(types[c]) for c in differing})
 
 
 def write_store(rows: DataFrame, store: str, mode: str = "append") -> None:
-    """Write raw fact rows partitioned by concept, one file per merge key and concept."""
-    (
-        rows.select(*RAW_FACT_COLUMNS)
-        .repartition(*MERGE_KEY)
-        .write.mode(mode)
-        .partitionBy("concept")
-        .parquet(store)
-    )
+    """Write raw fact rows by concept and part, all rows of a merge key and concept to one file."""
+    source = [F.col(name) if name in rows.columns else F.lit(None).cast(kind).alias(name) for name, kind in SOURCE.items()]
+    # A part is written by as many tasks as there are for each, so that a company with many filings is split.
+    tasks = max(1, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) // PARTS)
+    rows = rows.select(*RAW_FACT_COLUMNS, *source, part_of("ticker").alias("part"))
+    rows = rows.repartition("part", F.pmod(F.xxhash64(*MERGE_KEY), F.lit(tasks)))
+    rows.write.mode(mode).partitionBy("concept", "part").parquet(store)
 
 
 def staged_rows(spark: SparkSession, store: str, load_id: str) -> DataFrame | None:
@@ -91,9 +121,38 @@ def stage(rows: DataFrame, store: str, load_id: str) -> DataFrame:
     return staged
 
 
+def stored_by(spark: SparkSession, store: str, load_id: str) -> DataFrame | None:
+    """What a load has stored so far; None when the store is empty."""
+    stored = read_if_stored(spark, store)
+    return None if stored is None or "load" not in stored.columns else stored.where(F.col("load") == load_id)
+
+
 def append(staged: DataFrame, store: str) -> None:
-    """Append staged rows whose merge key isn't stored yet, cast to the types already stored."""
-    existing = read_store(staged.sparkSession, store)
-    keys = existing.select(*[F.col(k).alias(f"_s_{k}") for k in MERGE_KEY]).distinct()
-    missing = staged.join(keys, [staged[k].eqNullSafe(keys[f"_s_{k}"]) for k in MERGE_KEY], "left_anti")
-    write_store(_aligned(missing, existing), store, "append")
+    """Append staged rows, cast to the types already stored, and note whose rows they replace."""
+    write_store(_aligned(staged, read_store(staged.sparkSession, store)), store, "append")
+    if "replaces" in staged.columns:
+        replaced = staged.where("replaces is not null").select(*MERGE_KEY, F.col("replaces").alias("load")).distinct()
+        if not replaced.isEmpty():
+            replaced.write.mode("append").parquet(f"{store.rstrip('/')}/_replaced")
+
+
+def add_load(rows: DataFrame, store: str, load_id: str) -> DataFrame:
+    """Stage and append the rows of a load exactly once, however often it is repeated; returns what it staged.
+
+    ``rows`` has the raw fact columns, ``fetched_at``, ``doc_id`` and
+    ``replaces``, the load whose rows for the same filing are void from now on.
+    """
+    spark = rows.sparkSession
+    complete = f"{store.rstrip('/')}/_loads/{load_id}/complete"
+    repeated = staged_rows(spark, store, load_id) is not None
+    staged = stage(rows.withColumn("load", F.lit(load_id)), store, load_id)
+    if repeated and read_if_stored(spark, complete) is not None:
+        return staged
+    missing, done = staged, stored_by(spark, store, load_id) if repeated else None
+    if done is not None:
+        done = done.select(*[F.col(k).alias(f"_s_{k}") for k in MERGE_KEY]).distinct()
+        missing = staged.join(done, [staged[k].eqNullSafe(done[f"_s_{k}"]) for k in MERGE_KEY], "left_anti")
+    append(missing, store)
+    note = spark.range(1).select(F.lit(load_id).alias("load"), F.current_timestamp().alias("completed_at"))
+    note.write.mode("errorifexists").parquet(complete)
+    return staged

@@ -4,6 +4,7 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlake.catalogue import default_catalogue
 from ledgerlake.plans import ingest
@@ -72,3 +73,38 @@ def test_stopped_load_gives_the_result_of_an_unbroken_one(spark, tmp_path, monke
     expected = [("x1", 5), ("x2", 6)]
     assert sorted((r.accn, int(r.val)) for r in run().collect()) == expected
     assert sorted((r.accn, int(r.val)) for r in store.read_store(spark, raw).collect()) == expected
+
+
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0), (1, 2, 0)])
+def test_order_of_landing_makes_no_difference(spark, tmp_path, order):
+    tm = spark.createDataFrame([(1, "aaa", "42"), (2, "bbb", "42")], "line_no long, ticker string, cik string")
+    wl = spark.createDataFrame([(1, "AAA"), (2, "BBB")], "entry_id long, ticker string")
+    tags = default_catalogue(spark)
+    docs = [(1, "0000000042", dt.datetime(2024, 1, 1), body(("x1", "CY2021", 5), ("x1", "CY2022", 6))),
+            (2, "0000000042", dt.datetime(2024, 2, 1), body(("x1", "CY2022", 9), ("x2", "CY2022", 7))),
+            (3, "0000000042", dt.datetime(2024, 3, 1), body(("x0", "CY2022", 1), ("x1", "CY2022", 8), ("x2", "CY2021", 3), ("x3", "CY2022", 4)))]
+    landing, raw, cp = str(tmp_path / "landing"), str(tmp_path / "raw"), str(tmp_path / "cp")
+    # One filing was stored before and stays as it is.
+    held = spark.createDataFrame([(9, "0000000042", dt.datetime(2025, 1, 1), body(("x0", "CY2022", 100)))], FACT_DOCS)
+    before = ingest.ingest_company_facts(spark, held, wl, tm, tags, raw).added.count()
+    for k in order:
+        spark.createDataFrame([docs[k]], FACT_DOCS).coalesce(1).write.mode("append").parquet(landing)
+        streamed = ingest_stream.ingest_company_facts_stream(spark, landing, wl, tm, tags, raw, cp)
+    facts = lambda rows: sorted((r.ticker, r.accn, r.frame, int(r.val)) for r in rows.collect())
+    expected = [(t, *row) for t in ("AAA", "BBB") for row in (("x1", "CY2021", 5), ("x1", "CY2022", 6), ("x2", "CY2022", 7), ("x3", "CY2022", 4))]
+    assert facts(streamed) == expected
+    assert [row for row in facts(store.read_store(spark, raw)) if row[1] != "x0"] == expected
+    assert before == 2 and store.read_store(spark, raw).count() == 2 + len(expected)
+
+
+def test_only_a_stopped_load_is_compared_with_the_store(spark, tmp_path, monkeypatch):
+    rows = spark.createDataFrame([("revenue", "AAA", "Revenues", 5, f"x{k}", dt.datetime(2024, 1, 1), k) for k in range(4)],
+                                 "concept string, ticker string, tag string, val long, accn string, fetched_at timestamp, doc_id long")
+    rows = rows.selectExpr("*", "cast(null as date) start", "cast(null as date) end", "1 fy", "'' fp", "'' form", "cast(null as date) filed", "'' frame", "cast(null as string) replaces")
+    raw, compared = str(tmp_path / "raw"), []
+    stored_by = store.stored_by
+    monkeypatch.setattr(store, "stored_by", lambda *a: compared.append(a) or stored_by(*a))
+    for _ in range(2):
+        assert store.add_load(rows, raw, "one").count() == 4
+        store.add_load(rows.where("accn = 'x1'").withColumn("accn", F.lit("y")), raw, "two")
+    assert not compared and store.read_store(spark, raw).count() == 5
