@@ -28,6 +28,11 @@ def document_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return documents.document_changes(read_table(spark, base_dir, "fact_docs"))
 
 
+def tag_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tags worth adding to a concept's list, with what each would fill and how often it agrees."""
+    return documents.tag_candidates(_docs(spark, base_dir), read_table(spark, base_dir, "concept_tags"))
+
+
 def latest_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each company's most recent valid document."""
     return documents.latest_documents(_docs(spark, base_dir))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.catalogue import ALL_CONCEPTS, BALANCE_CONCEPTS, FLOW_CONCEPTS
-from ledgerlake.operators import reconcile, statements
+from ledgerlake.operators import fiscal, reconcile, statements
 from ledgerlake.plans.layers import publish_dataset
 from ledgerlake.sources.tables import read_table
 
@@ -53,6 +53,17 @@ def annual_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return publish_dataset(spark, statements.annual_report(kept), "presentation", "annual_report")
 
 
+def fiscal_quarters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quarters of flow concepts by their own dates, for every fiscal calendar."""
+    return fiscal.fiscal_quarters(read_table(spark, base_dir, "raw_facts"), read_table(spark, base_dir, "concept_tags"))
+
+
+def company_health(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trailing-year results and latest balances per company, published as ``presentation.health``."""
+    health = fiscal.company_health(read_table(spark, base_dir, "raw_facts"), read_table(spark, base_dir, "concept_tags"))
+    return publish_dataset(spark, health, "presentation", "health")
+
+
 def annual_income_10k(spark: SparkSession, base_dir: str) -> DataFrame:
     """Income rows sourced exactly from an annual report (derived Q4s, not annual totals)."""
     return statements.filter_form(_income(spark, base_dir), "10-K")

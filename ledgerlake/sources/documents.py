@@ -20,9 +20,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.catalogue import catalogue_tags
 from ledgerlake.operators.joins import broadcast_if_bounded
 from ledgerlake.operators.partitioning import spread_if_narrow
 from ledgerlake.schemas import CORRUPT_COLUMN, DOCUMENT, FACT_FIELDS
+from ledgerlake.session import checkpoint_root
 
 US_GAAP = "us-gaap"
 
@@ -52,13 +54,16 @@ def _size0(arr: Column) -> Column:
     return F.when(arr.isNull(), F.lit(0)).otherwise(F.size(arr))
 
 
+def count_unit_facts(units: Column) -> Column:
+    """Fact entries over every unit of a tag; none for a tag without units."""
+    return F.coalesce(F.aggregate(F.map_values(units), F.lit(0).cast("bigint"), lambda total, facts: total + _size0(facts)), F.lit(0).cast("bigint"))
+
+
 def count_facts(taxonomy: Column) -> Column:
     """Fact entries over every tag and unit of a taxonomy map, framed or not."""
     return F.aggregate(
         F.map_values(taxonomy), F.lit(0).cast("bigint"),
-        lambda acc, tag: acc + F.aggregate(
-            F.map_values(tag["units"]), F.lit(0).cast("bigint"), lambda a, facts: a + _size0(facts)
-        ),
+        lambda acc, tag: acc + count_unit_facts(tag["units"]),
     )
 
 
@@ -198,7 +203,7 @@ def list_company_tags(docs: DataFrame) -> DataFrame:
     return tags.select(
         "cik", "tag",
         _size0(F.col("units")).cast("int").alias("n_units"),
-        F.aggregate(F.map_values("units"), F.lit(0).cast("bigint"), lambda a, f: a + _size0(f)).alias("n_facts"),
+        count_unit_facts(F.col("units")).alias("n_facts"),
     )
 
 
@@ -222,6 +227,36 @@ def tag_usage(docs: DataFrame, concept_tags: DataFrame) -> DataFrame:
     )
 
 
+def tag_candidates(docs: DataFrame, concept_tags: DataFrame, unit: str = "USD") -> DataFrame:
+    """Unlisted tags beside each concept: how often both are reported, agree, and what the tag would fill.
+
+    Counts are of companies' frames in their latest documents. A concept's value
+    is that of its best reported tag, and a tag's that of its latest filed fact.
+    Frames filled are those of the tag less those that the concept has too, so no
+    list of missing periods is ever built.
+    """
+    tags = explode_tags(latest_taxonomy(docs), ["cik"])
+    facts = tags.select("cik", "tag", F.explode(framed_unit_facts(F.col("units"), unit)).alias("f"))
+    newest = F.max(F.struct("f.filed", "f.accn", "f.val"))
+    values = facts.groupBy("cik", "tag", F.col("f.frame").alias("frame")).agg(newest["val"].alias("val"))
+    listed = catalogue_tags(concept_tags, "clean").select("concept", "tag", "tag_rank")
+    listed = broadcast_if_bounded(listed, bound_by=concept_tags)
+    checkpoint_root(docs.sparkSession)
+    values = values.checkpoint()
+    concepts = values.join(listed, "tag").groupBy("cik", "frame", "concept").agg(F.min(F.struct("tag_rank", "tag", "val"))["val"].alias("concept_val"))
+    both = values.join(concepts, ["cik", "frame"]).join(listed.drop("tag_rank"), ["concept", "tag"], "left_anti")
+    both = both.groupBy("concept", "tag", "cik").agg(F.count("*").alias("n"), F.count_if(F.col("val") == F.col("concept_val")).alias("n_equal"))
+    whole = values.groupBy("tag", "cik").agg(F.count("*").alias("n_frames"))
+    both = both.join(whole, ["tag", "cik"]).groupBy("concept", "tag").agg(
+        F.sum("n").alias("n_both"), F.sum("n_equal").alias("n_equal"), F.count_if(F.col("n") == F.col("n_frames")).alias("n_full")
+    )
+    whole = whole.groupBy("tag").agg(F.sum("n_frames").alias("n_frames"), F.count("*").alias("n_companies"))
+    return both.join(whole, "tag").select(
+        "concept", "tag", "n_both", "n_equal", (F.col("n_frames") - F.col("n_both")).alias("n_filled"),
+        (F.col("n_companies") - F.col("n_full")).alias("n_companies"),
+    )
+
+
 def framed_unit_facts(units: Column, unit: str = "USD") -> Column:
     """The facts of one unit that carry a frame."""
     return F.filter(units[unit], lambda f: f["frame"].isNotNull())
