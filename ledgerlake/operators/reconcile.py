@@ -175,6 +175,21 @@ def clean_layer(raw: DataFrame, concept_tags: DataFrame) -> DataFrame:
     return derive_quarters(kept_frames(raw, concept_tags, ALL_CONCEPTS), FLOW_CONCEPTS)
 
 
+def updated_clean_layer(clean: DataFrame, raw: DataFrame, changed: DataFrame, concept_tags: DataFrame) -> DataFrame:
+    """The clean layer of ``raw``, from an earlier one and the ``changed`` facts that it lacks or that are gone since.
+
+    Nothing crosses a (concept, ticker, frame_year), so only those of changed
+    facts are reconciled again. The rest is taken over as it is.
+    """
+    year = ("concept", "ticker", "frame_year")
+    stale = changed.select("concept", "ticker", frame_year("frame").alias("frame_year")).where("frame_year is not null").distinct()
+    stale = stale.select(*(F.col(c).alias(f"_{c}") for c in year))
+    facts = raw.withColumn("frame_year", frame_year("frame"))
+    match = lambda rows: [rows[c].eqNullSafe(stale[f"_{c}"]) for c in year]
+    fresh = clean_layer(facts.join(stale, match(facts), "left_semi").drop("frame_year"), concept_tags)
+    return clean.join(stale, match(clean), "left_anti").select(*CLEAN_COLUMNS).unionByName(fresh)
+
+
 def clean_concept(raw: DataFrame, concept_tags: DataFrame, concept: str) -> DataFrame:
     """The clean rows of one concept, without the concept column."""
     if concept in FLOW_CONCEPTS:

@@ -5,24 +5,42 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.operators import merge
+from ledgerlake.operators import merge, reconcile
 from ledgerlake.operators.joins import bounded_dimension
 from ledgerlake.plans import ingest, layers
 from ledgerlake.schemas import RAW_FACT_COLUMNS, RAW_FACTS_LOADED
-from ledgerlake.session import published_dir
+from ledgerlake.session import checkpoint_root, published_dir
 from ledgerlake.sources import lists, store
 from ledgerlake.sources.tables import read_table
 
 
-def refresh_clean_layer(spark: SparkSession, docs: DataFrame, watchlist: DataFrame, ticker_map: DataFrame,
-                        concept_tags: DataFrame, store_path: str, target: str) -> DataFrame:
-    """Load the watchlist's unseen filings into the store, then rebuild, publish and check the clean layer.
+def refreshed_build(spark: SparkSession, docs: DataFrame, watchlist: DataFrame, ticker_map: DataFrame,
+                    concept_tags: DataFrame, store_path: str, target: str, previous: str | None = None) -> layers.CleanBuild:
+    """Load the watchlist's unseen filings into the store, then build, publish and check the clean layer.
 
-    Safe to run again after a stop: filings already stored add nothing, and each
-    build has a folder of its own under ``target``.
+    Every build notes the loads that it holds. With the folder of a ``previous``
+    build over the same store and catalogue, only company-years with facts of
+    other loads are reconciled again. Safe to run again after a stop: filings
+    already stored add nothing, and each build has a folder of its own.
     """
     ingest.ingest_company_facts(spark, docs, watchlist, ticker_map, concept_tags, store_path)
-    build = layers.build_clean_layer(spark, store.read_store(spark, store_path), concept_tags, target)
+    # Noted before the facts are read: a load that ends in between counts as new next time.
+    loads = store.completed_loads(spark, store_path).select("load").distinct()
+    checkpoint_root(spark)
+    loads = loads.checkpoint()
+    raw, clean = store.read_store(spark, store_path), None
+    if previous:
+        changed = store.changed_since(spark, store_path, spark.read.parquet(f"{previous}/loads"))
+        clean = reconcile.updated_clean_layer(spark.read.parquet(f"{previous}/clean"), raw, changed, concept_tags)
+    build = layers.build_clean_layer(spark, raw, concept_tags, target, clean=clean)
+    loads.write.mode("errorifexists").parquet(f"{build.path}/loads")
+    return build
+
+
+def refresh_clean_layer(spark: SparkSession, docs: DataFrame, watchlist: DataFrame, ticker_map: DataFrame,
+                        concept_tags: DataFrame, store_path: str, target: str, previous: str | None = None) -> DataFrame:
+    """The clean rows of ``refreshed_build``."""
+    build = refreshed_build(spark, docs, watchlist, ticker_map, concept_tags, store_path, target, previous)
     return build.clean.withColumn("val", F.col("val").cast("decimal(28,4)"))
 
 

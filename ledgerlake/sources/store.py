@@ -127,6 +127,26 @@ def stored_by(spark: SparkSession, store: str, load_id: str) -> DataFrame | None
     return None if stored is None or "load" not in stored.columns else stored.where(F.col("load") == load_id)
 
 
+def completed_loads(spark: SparkSession, store: str) -> DataFrame:
+    """``load, completed_at`` of every complete load; those of streams lie one folder deeper."""
+    none = spark.createDataFrame([], "load string, completed_at timestamp")
+    found = (read_if_stored(spark, f"{store.rstrip('/')}/_loads/{depth}/complete") for depth in ("*", "*/*"))
+    return reduce(DataFrame.unionByName, (rows for rows in found if rows is not None), none)
+
+
+def changed_since(spark: SparkSession, store: str, loads: DataFrame) -> DataFrame:
+    """``concept, ticker, frame`` of stored facts that other loads than the given ones added, and of all replaced facts."""
+    facts = read_if_stored(spark, store)
+    if facts is None or "load" not in facts.columns:
+        return read_store(spark, store).select("concept", "ticker", "frame").limit(0)
+    known = loads.select(F.col("load").alias("known")).distinct()
+    new = facts.where("load is not null").join(known, F.col("load") == F.col("known"), "left_anti")
+    replaced = read_if_stored(spark, f"{store.rstrip('/')}/_replaced")
+    if replaced is not None:
+        new = new.unionByName(facts.join(replaced.distinct(), [*MERGE_KEY, "load"], "left_semi"), allowMissingColumns=True)
+    return new.select("concept", "ticker", "frame")
+
+
 def append(staged: DataFrame, store: str) -> None:
     """Append staged rows, cast to the types already stored, and note whose rows they replace."""
     write_store(_aligned(staged, read_store(staged.sparkSession, store)), store, "append")
