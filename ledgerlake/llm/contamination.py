@@ -20,12 +20,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.storing import stored
-from ledgerlake.llm.words import covered
+from ledgerlake.llm.words import covered, text_slices
 
 WINDOW = 10
 SAMPLED = 8
@@ -167,15 +166,6 @@ def search_shard(texts: list[list[bytes]], passages: Passages) -> tuple[np.ndarr
     return doc, at - begins[doc], window
 
 
-def shards(texts: pa.Array) -> Iterator[slice]:
-    """Consecutive texts of about ``SHARD_BYTES`` together, or one that is longer."""
-    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
-    bounds = np.flatnonzero(np.diff(ends // SHARD_BYTES, prepend=0, append=-1)) if len(ends) else []
-    for start, end in zip([0, *bounds], [*bounds, len(ends)]):
-        if start < end:
-            yield slice(start, end)
-
-
 def without_spans(text: str | None, starts: np.ndarray, ends: np.ndarray) -> str | None:
     """The text without these spans of words; what stands around them stays as it is."""
     if not text or not len(starts):
@@ -219,7 +209,7 @@ def find_passages(text: Column, passages: Passages, earlier: Column, cut: bool =
     @F.arrow_udf(FOUND_TYPE)
     def find(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for batch, before in batches:
-            yield pa.concat_arrays([pa.array([], FOUND), *(find_in(batch[own], before[own]) for own in shards(batch))])
+            yield pa.concat_arrays([pa.array([], FOUND), *(find_in(batch[own], before[own]) for own in text_slices(batch, SHARD_BYTES))])
 
     return find(text, earlier)
 

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from xxhash import xxh64_intdigest
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -14,6 +18,15 @@ def split_words(text: str | None) -> list[bytes]:
     return (text or "").encode().split()
 
 
+def text_slices(texts: pa.Array, size: int) -> Iterator[slice]:
+    """Consecutive texts of about ``size`` bytes together, or one that is longer."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
+    bounds = np.flatnonzero(np.diff(ends // size, prepend=0, append=-1)) if len(ends) else []
+    for start, end in zip([0, *bounds], [*bounds, len(ends)]):
+        if start < end:
+            yield slice(start, end)
+
+
 def word_hashes(words: list[bytes], seed: int = 0) -> np.ndarray:
     return np.fromiter((xxh64_intdigest(word, seed) for word in words), np.uint64, len(words))
 
