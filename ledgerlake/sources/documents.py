@@ -25,6 +25,7 @@ from ledgerlake.operators.joins import broadcast_if_bounded
 from ledgerlake.operators.partitioning import spread_if_narrow
 from ledgerlake.schemas import CORRUPT_COLUMN, DOCUMENT, FACT_FIELDS
 from ledgerlake.session import checkpoint_root
+from ledgerlake.sources.store import read_if_stored
 
 US_GAAP = "us-gaap"
 
@@ -75,14 +76,14 @@ def count_unit_framed(taxonomy: Column, unit: str = "USD") -> Column:
     )
 
 
-def parse_company_facts(docs: DataFrame) -> DataFrame:
+def parse_company_facts(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Classify each landed document and count its us-gaap tags and facts.
 
     status: ``corrupt`` (not valid JSON), ``empty`` (no or empty facts object),
     ``no_us_gaap`` (facts without the us-gaap taxonomy) or ``ok``. Counts are 0
-    unless the status is ``ok``.
+    unless the status is ``ok``. Columns to ``keep`` come last.
     """
-    d = spread_if_narrow(docs).select("doc_id", "cik", is_valid_json("body").alias("valid"), decode("body").alias("doc"))
+    d = spread_if_narrow(docs).select("doc_id", "cik", *keep, is_valid_json("body").alias("valid"), decode("body").alias("doc"))
     facts = F.col("doc.facts")
     gaap = facts[US_GAAP]
     status = (
@@ -98,11 +99,35 @@ def parse_company_facts(docs: DataFrame) -> DataFrame:
         F.when(ok, _size0(gaap)).otherwise(0).cast("int").alias("n_tags"),
         F.when(ok, count_facts(gaap)).otherwise(0).cast("bigint").alias("n_facts"),
         F.when(ok, count_unit_framed(gaap)).otherwise(0).cast("bigint").alias("n_usd_framed"),
+        *keep,
     )
 
 
+def index_documents(docs: DataFrame, path: str) -> DataFrame:
+    """The status of every landed document, stored at ``path`` and extended by those that it lacks.
+
+    Each body is decoded once, when its document is first seen. Later jobs choose
+    documents from the index, which holds no bodies.
+    """
+    spark, unseen = docs.sparkSession, docs
+    index = read_if_stored(spark, path)
+    if index is not None:
+        ids = docs.select("doc_id").join(index.select("doc_id"), "doc_id", "left_anti")
+        unseen = docs.join(broadcast_if_bounded(ids, materialize=True), "doc_id", "left_semi")
+    parse_company_facts(unseen, ("fetched_at",)).write.mode("append").parquet(path)
+    return spark.read.parquet(path)
+
+
+def latest_indexed(index: DataFrame) -> DataFrame:
+    """``latest_documents`` from the stored index, without reading a body."""
+    return _latest(index.select("cik", "doc_id", "fetched_at", (F.col("status") != "corrupt").alias("valid")))
+
+
 def _latest_index(docs: DataFrame) -> DataFrame:
-    flagged = docs.select("cik", "doc_id", "fetched_at", is_valid_json("body").alias("valid"))
+    return _latest(docs.select("cik", "doc_id", "fetched_at", is_valid_json("body").alias("valid")))
+
+
+def _latest(flagged: DataFrame) -> DataFrame:
     g = flagged.groupBy("cik").agg(
         F.max(F.when(F.col("valid"), F.struct("fetched_at", "doc_id"))).alias("latest"),
         F.count_if(F.col("valid")).alias("n_documents"),
@@ -123,15 +148,16 @@ def latest_documents(docs: DataFrame) -> DataFrame:
     return _latest_index(spread_if_narrow(docs))
 
 
-def latest_taxonomy(docs: DataFrame, taxonomy: str = US_GAAP) -> DataFrame:
-    """(doc_id, cik, fetched_at, taxonomy map) of each cik's latest valid document.
+def latest_taxonomy(docs: DataFrame, taxonomy: str = US_GAAP, index: DataFrame | None = None) -> DataFrame:
+    """(doc_id, cik, fetched_at, taxonomy map) of each cik's latest valid document, chosen from the stored ``index`` if given.
 
     The per-cik index is small (one row per company); it is materialised once
     and broadcast behind a size check, so only the chosen documents are decoded.
     """
     docs = spread_if_narrow(docs)
-    index = broadcast_if_bounded(_latest_index(docs).select("doc_id"), materialize=True)
-    chosen = docs.join(index, "doc_id", "left_semi")
+    latest = _latest_index(docs) if index is None else latest_indexed(index)
+    latest = broadcast_if_bounded(latest.select("doc_id"), materialize=True)
+    chosen = docs.join(latest, "doc_id", "left_semi")
     return chosen.select("doc_id", "cik", "fetched_at", decode("body")["facts"][taxonomy].alias("tags"))
 
 
