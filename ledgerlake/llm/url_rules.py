@@ -4,7 +4,8 @@ A rule names a host and the start of a path and fits the host, its subdomains
 and every path that starts so; the longest fitting rule decides. Urls that
 redirect or name a canonical address are aliases of one page: what no rule
 decides is blocked when an alias is blocked, unless an alias is explicitly
-allowed. Nulls and texts without ``://`` have an empty host and path, fit no
+allowed. Addresses that differ only in scheme, fragment or the case of the host
+are one. Nulls and texts without ``://`` have an empty host and path, fit no
 rule and are allowed.
 """
 
@@ -21,6 +22,8 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm.components import connected_components
 
+# Comments, and elements whose content holds no tags of the page itself; unclosed ones go on to the end.
+INERT = re.compile(r"<!--(?:-?>|.*?(?:--!?>|\Z))|<(script|style|template|textarea|title)\b.*?(?:</\1|\Z)", re.I | re.S)
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -32,10 +35,19 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def page_address(url: Column) -> Column:
+    """What urls of the same page have in common: host, path and query."""
+    path, query = url_path(url), F.regexp_extract(url, r"(?s)^.*?://[^?#]*(\?[^#]*)", 1)
+    address = F.concat(F.lit("//"), url_host(url), F.when(path == "", "/").otherwise(path), query)
+    return F.when(F.contains(url, F.lit("://")), address).otherwise(url)
+
+
 def linked_urls(url: str, html: str) -> list[str]:
     """Every address that a page names as a canonical one or forwards to; those that can't be parsed are left out."""
     linked = {}
-    for tag in re.findall(r"<(?:link|meta)\b[^>]*>", html, re.I):
+    html = INERT.sub(" ", html)
+    # Without what follows the last tag, every search for a tag's end succeeds.
+    for tag in re.findall(r"<(?:link|meta)\b[^>]*>", html[: html.rfind(">") + 1], re.I):
         found = re.findall(r"""([\w-]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", tag)
         values = {name.lower(): unescape(a or b or c) for name, a, b, c in found}
         target = None
@@ -90,12 +102,16 @@ def matched_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def judged_urls(urls: DataFrame, links: DataFrame, rules: DataFrame) -> DataFrame:
-    """``url, rule, verdict`` for every distinct url of ``urls`` that a rule or an alias decides.
+    """``url, rule, verdict`` for every distinct url of ``urls`` or ``links`` that a rule or an alias decides.
 
     ``links`` has ``url, alias``: redirects and canonical links.
     """
-    known = matched_rules(urls.select("url").union(links.select("url")).union(links.select("alias")), rules)
-    groups = connected_components(links, "url", "alias").withColumnRenamed("node", "url")
-    decided = groups.join(known, "url").groupBy("component").agg(F.min("verdict").alias("shared"))
-    aliases = groups.join(decided, "component").select("url", "shared")
-    return known.join(aliases, "url", "full_outer").select("url", "rule", F.coalesce("verdict", "shared").alias("verdict"))
+    every = urls.select("url").union(links.select("url")).union(links.select("alias")).where("url is not null").distinct()
+    known = every.join(matched_rules(every, rules), "url", "left").withColumn("address", page_address(F.col("url")))
+    edges = links.select(page_address(F.col("url")).alias("a"), page_address(F.col("alias")).alias("b"))
+    groups = connected_components(edges, "a", "b").withColumnRenamed("node", "address")
+    # Allowing counts before blocking, as it sorts first.
+    decided = groups.join(known.where("verdict is not null"), "address").groupBy("component").agg(F.min("verdict").alias("shared"))
+    aliases = groups.join(decided, "component").select("address", "shared")
+    judged = known.join(aliases, "address", "left").select("url", "rule", F.coalesce("verdict", "shared").alias("verdict"))
+    return judged.where("verdict is not null")

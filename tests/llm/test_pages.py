@@ -1,5 +1,8 @@
 """Page texts, url rules and web archives, on pages made up here."""
 
+import random
+from urllib.parse import urlsplit
+
 from ledgerlake.llm import url_rules, warc
 from ledgerlake.llm.html_text import page_text
 
@@ -63,6 +66,57 @@ def test_every_link_of_a_page_counts(spark):
     assert {r.url: r.verdict for r in url_rules.judged_urls(pages, links, rules).collect()}["http://a.org/"] == "block"
 
 
+def test_links_in_comments_and_scripts_do_not_count():
+    link = "<link rel=canonical href=http://b.org/>"
+    for inert in (f"<!-- {link} -->", f"<script>'{link}'</script>", f"<template>{link}</template>", f"<!-- {link}"):
+        assert url_rules.linked_urls("http://a.org/", f"<p>{inert}") == []
+    assert url_rules.linked_urls("http://a.org/", f"<!-->{link}<!-- x -->") == ["http://b.org/"]
+    assert url_rules.linked_urls("http://a.org/", "<link " * 200_000) == []
+
+
+def test_verdicts_match_a_search_from_every_url(spark):
+    random.seed(11)
+    rules = [("good.org", "/", "allow"), ("bad.org", "/", "block"), ("bad.org", "/ok/", "allow"), ("org", "/x", "block")]
+    hosts = ["good.org", "a.bad.org", "bad.org", *(f"h{k}.net" for k in range(60))]
+
+    def spelled():
+        host = random.choice(hosts)
+        return f"{random.choice(['http', 'https'])}://{random.choice([host, host.upper()])}/{random.choice(['', 'ok/', '?q'])}{random.choice(['', '#top'])}"
+
+    def address(url):
+        parts = urlsplit(url)
+        return parts.netloc.lower(), parts.path, parts.query
+
+    def own(url):
+        host, path, _ = address(url)
+        fit = [(len(h + p), v) for h, p, v in rules if (host == h or host.endswith("." + h)) and path.startswith(p)]
+        return max(fit)[1] if fit else None
+
+    links = [(spelled(), spelled()) for _ in range(60)]
+    urls = [spelled() for _ in range(150)]
+    expected = {}
+    for url in urls:
+        reached, before = {address(url)}, 0
+        while len(reached) > before:
+            before = len(reached)
+            reached |= {address(y) for link in links for x, y in (link, link[::-1]) if address(x) in reached}
+        verdicts = {own(other) for link in links for other in link if address(other) in reached} - {None}
+        expected[url] = own(url) or min(verdicts, default=None)
+    judged = url_rules.judged_urls(
+        spark.createDataFrame([(u,) for u in urls], "url string"), spark.createDataFrame(links, "url string, alias string"),
+        spark.createDataFrame(rules, "host string, path string, verdict string"),
+    )
+    got = {r.url: r.verdict for r in judged.collect()}
+    assert {url: got.get(url) for url in urls} == expected
+    assert len(set(expected.values())) == 3
+
+
+def test_urls_of_empty_tables(spark):
+    pages = spark.createDataFrame([], "url string, html string")
+    rules = spark.createDataFrame([("org", "/", "block")], "host string, path string, verdict string")
+    assert url_rules.judged_urls(pages, url_rules.page_links(pages), rules).count() == 0
+
+
 def test_archives_give_back_their_pages(spark, tmp_path):
     long = "é\r\n\r\nWARC/1.1\r\n" * 20
     rows = [(5, "http://a/ b\r\n", long), (2, None, long), (9, "http://c", long), (3, "http://d", "x"), (4, "http://e", "x"), (6, "u", None), (None, "u", "y")]
