@@ -3,7 +3,9 @@
 A tree is built from the tags, closing what HTML lets authors leave open, then
 rendered: hidden parts go, blocks start on their own lines with a blank line
 around those that have margins, list items get markers, and table cells are
-padded to align in columns. Elements may be nested to any depth. Nulls and empty
+padded to align in columns, also where cells span several. Of a closed selection
+list the chosen option shows, of drawings their text. Elements may be nested to
+any depth. A tag that the page's end cuts off shows nothing. Nulls and empty
 pages give an empty text.
 """
 
@@ -13,13 +15,15 @@ import re
 from collections import defaultdict
 from collections.abc import Generator, Iterator
 from html.parser import HTMLParser
+from itertools import accumulate
+from math import inf
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-HIDDEN = frozenset("head script style template noscript title select datalist iframe object audio video canvas svg".split())
+HIDDEN = frozenset("head script style template noscript title datalist iframe object audio video canvas".split())
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl blockquote pre figure table hr".split())
 BLOCKS = SPACED | frozenset(
     "html body div section article aside header footer nav main address form fieldset li dt dd figcaption caption details summary".split()
@@ -39,7 +43,12 @@ TABLE_PARTS = dict.fromkeys(("caption", "colgroup", *SECTIONS), frozenset(("tabl
 TABLE_PARTS |= dict.fromkeys(CELLS, SECTIONS | {"table", "tr"})
 # What may stand in a head; anything else ends it.
 HEAD_PARTS = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
-MAX_CELL_WIDTH = 60
+# Parts of a drawing that are not drawn where they stand.
+UNDRAWN = frozenset("clippath defs desc marker mask metadata pattern symbol".split())
+# Wider cells would be wrapped on any screen, so they don't push the next column further.
+MAX_CELL_WIDTH = 200
+# Most columns and rows that HTML lets a cell span.
+MAX_COLUMNS, MAX_ROWS = 1000, 65534
 
 
 class Node:
@@ -102,9 +111,16 @@ class TreeBuilder(HTMLParser):
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
+        # Only drawings have elements that end in their opening tag.
+        if self.places["svg"] and self.open[-1].tag == tag:
+            self._cut(len(self.open) - 1)
 
     def handle_endtag(self, tag: str) -> None:
-        self._close({tag}, {"table", "template"} if tag not in ("table", "template", "html", "body") else set())
+        within = {"table", "template"} if tag not in ("table", "template", "html", "body") else set()
+        # These two count as opened where they close nothing.
+        if tag == "br" or (tag == "p" and self._nearest({"p"}) <= self._nearest(within)):
+            self.handle_starttag(tag, [])
+        self._close({tag}, within)
 
     def handle_data(self, data: str) -> None:
         if self.open[-1].tag == "head" and data.strip():
@@ -114,10 +130,7 @@ class TreeBuilder(HTMLParser):
 
 def is_hidden(node: Node) -> bool:
     style = re.sub(r"\s", "", (node.attrs.get("style") or "").lower())
-    return (
-        node.tag in HIDDEN or "hidden" in node.attrs or "display:none" in style or "visibility:hidden" in style
-        or (node.attrs.get("aria-hidden") or "").lower() == "true"
-    )
+    return node.tag in HIDDEN or "hidden" in node.attrs or "display:none" in style or "visibility:hidden" in style
 
 
 class Layout:
@@ -199,8 +212,33 @@ def _inner(node: Node, keep: bool) -> Step:
     return layout.lines
 
 
+def _span(cell: Node, name: str, most: int) -> int:
+    value = (cell.attrs.get(name) or "").strip()
+    return min(max(int(value), 1), most) if re.fullmatch("[0-9]{1,9}", value) else 1
+
+
+def _columns(rows: list[list[tuple[Node, list[str]]]]) -> list[list[int]]:
+    """The column in which each cell starts, next to those that reach down from earlier rows."""
+    starts, reaching = [], []
+    for at, row in enumerate(rows):
+        reaching = [span for span in reaching if span[2] > at]
+        taken, column, places = iter(sorted(reaching)), 0, []
+        start, end, _ = next(taken, (inf, inf, 0))
+        for cell, _ in row:
+            while start <= column:
+                column = max(column, end)
+                start, end, _ = next(taken, (inf, inf, 0))
+            places.append(column)
+            after = column + _span(cell, "colspan", MAX_COLUMNS)
+            if (down := _span(cell, "rowspan", MAX_ROWS)) > 1:
+                reaching.append((column, after, at + down))
+            column = after
+        starts.append(places)
+    return starts
+
+
 def _table(node: Node) -> Step:
-    """Rows of a table, each cell padded to its column's width; the last one of a row is not.
+    """Rows of a table, each cell starting where its column does.
 
     Captions and whatever else stands outside the cells come before the rows.
     """
@@ -216,25 +254,69 @@ def _table(node: Node) -> Step:
             yield _render(child, loose, False)
         elif not is_hidden(child):
             if child.tag in CELLS:
-                rows[-1].append((yield _inner(child, False)))
+                rows[-1].append((child, (yield _inner(child, False))))
                 continue
             if child.tag == "tr":
                 rows.append([])
             loose.end_line()
             stack.append(iter(child.children))
     loose.end_line()
-    lines = loose.lines
-    widths: list[int] = []
-    for row in rows:
-        for at, cell in enumerate(row):
-            widths[at:] = [max([*widths[at : at + 1], *(min(len(line), MAX_CELL_WIDTH) for line in cell)], default=0), *widths[at + 1 :]]
-    for row in rows:
-        for k in range(max(map(len, row), default=0)):
-            cells = [cell[k] if k < len(cell) else "" for cell in row]
-            lines.append("  ".join(c.ljust(w) for c, w in zip(cells, widths)).rstrip())
+    lines, columns = loose.lines, _columns(rows)
+    # A cell over several columns needs no width of its own; what follows it is moved on where it is longer.
+    widths = dict.fromkeys(sorted({column for places in columns for column in places}), 0)
+    for row, places in zip(rows, columns):
+        for (cell, text), column in zip(row, places):
+            if _span(cell, "colspan", MAX_COLUMNS) == 1:
+                widths[column] = max([widths[column], *(min(len(line), MAX_CELL_WIDTH) for line in text)])
+    offsets = dict(zip(widths, accumulate((width + 2 for width in widths.values()), initial=0)))
+    for row, places in zip(rows, columns):
+        for k in range(max((len(text) for _, text in row), default=0)):
+            parts, length = [], 0
+            for (_, text), column in zip(row, places):
+                if k < len(text) and text[k]:
+                    gap = max(offsets[column] - length, 2 if length else 0)
+                    parts += [" " * gap, text[k]]
+                    length += gap + len(text[k])
+            lines.append("".join(parts).rstrip())
     return lines
 
 
+def _selection(node: Node, layout: Layout) -> Step:
+    """The chosen option of a list, the first for want of one, or all where several may be chosen."""
+    options, stack = [], [iter(node.children)]
+    while stack:
+        child = next(stack[-1], None)
+        if child is None:
+            stack.pop()
+        elif isinstance(child, Node) and not is_hidden(child):
+            if child.tag == "option":
+                options.append(child)
+            else:
+                stack.append(iter(child.children))
+    if "multiple" not in node.attrs:
+        options = [option for option in options if "selected" in option.attrs][-1:] or options[:1]
+    for option in options:
+        layout.text(" ")
+        yield _children(option, layout, False)
+        layout.text(" ")
+
+
+def _drawing(node: Node, layout: Layout) -> Step:
+    """The texts of a drawing, in the order of the page."""
+    stack = [iter(node.children)]
+    while stack:
+        child = next(stack[-1], None)
+        if child is None:
+            stack.pop()
+        elif isinstance(child, Node) and child.tag not in UNDRAWN and not is_hidden(child):
+            if child.tag in ("text", "foreignobject"):
+                layout.text(" ")
+                yield _children(child, layout, False)
+                layout.text(" ")
+            else:
+                stack.append(iter(child.children))
+
+
 def _render(node: Node, layout: Layout, keep: bool) -> Step:
     if is_hidden(node):
         return
@@ -243,6 +325,10 @@ def _render(node: Node, layout: Layout, keep: bool) -> Step:
         layout.end_line(force=True)
     elif tag == "img":
         layout.text(f" {node.attrs.get('alt') or ''} ")
+    elif tag == "select":
+        yield _selection(node, layout)
+    elif tag == "svg":
+        yield _drawing(node, layout)
     elif tag in BLOCKS:
         around = layout.margin if tag in SPACED else layout.end_line
         around()
@@ -279,7 +365,9 @@ def _list(node: Node, layout: Layout) -> Step:
 def page_text(html: str | None) -> str:
     builder = TreeBuilder()
     builder.feed(html or "")
-    builder.close()
+    # What is left starts at a tag without an end, or is text that the parser holds back.
+    if builder.cdata_elem or not re.match("<[a-zA-Z/!?]", builder.rawdata):
+        builder.close()
     return "\n".join(_done(_inner(builder.root, False))).strip("\n")
 
 

@@ -37,6 +37,30 @@ def test_elements_count_at_any_depth():
     assert page_text("<table><tr><td>" * 3000 + "x") == "x"
 
 
+def test_all_that_shows_is_kept():
+    assert page_text("a<i aria-hidden=true>b</i>") == "ab"
+    assert page_text("a</br>b") == page_text("a</p>b").replace("\n\n", "\n") == "a\nb"
+    assert page_text("Size <select><option>S<option selected>M</select> now") == "Size M now"
+    assert page_text("<select><optgroup label=x><option>S</option></optgroup><option>M</select>") == "S"
+    assert page_text("<select multiple><option>S<option>M</select>") == "S M"
+    assert page_text("<svg><title>no</title><defs/><g><text>one</text><rect/><text>two</text></g></svg>!") == "one two !"
+
+
+def test_cells_that_span_keep_columns_aligned():
+    rows = "<tr><th colspan=2>Name<th>Age<tr><td rowspan=2>Ann<td>Lee<td>41<tr><td>Moe<td>7<tr><td>Bo<td>Ray<td>9"
+    assert page_text(f"<table>{rows}</table>") == "Name      Age\nAnn  Lee  41\n     Moe  7\nBo   Ray  9"
+    wide = "w" * 150
+    assert page_text(f"<table><tr><td>{wide}<td>1<tr><td>x<td>2</table>") == f"{wide}  1\nx{' ' * 151}2"
+    assert page_text("<table><tr><td colspan=x rowspan=-1>A<td colspan=0>B</table>") == "A  B"
+
+
+def test_unclosed_tags_take_no_time():
+    assert page_text("a" + "<a " * 300_000) == "a"
+    assert page_text("a" + "<a x='" * 100_001) == "a"
+    assert page_text("a<!-- b") == "a" and page_text("a < b &amp") == "a < b &"
+    assert page_text("<script>" + "<b " * 300_000) == ""
+
+
 def test_rules_and_aliases(spark):
     rules = spark.createDataFrame([("com", "/", "allow"), ("bad.com", "/x/", "block")], "host string, path string, verdict string")
     urls = ["http://a.bad.com/x/1", "http://BAD.com/y", "http://notbad.com/x/1", "http://alias.org/", "http://far.org/", "http://both.org/", "nothing", None]
