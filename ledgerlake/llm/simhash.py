@@ -79,10 +79,11 @@ def _join(groups: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return groups
 
 
-def linked(prints: np.ndarray, left: np.ndarray, bits: list[int]) -> np.ndarray:
+def linked(prints: np.ndarray, left: np.ndarray, bits: list[int], odd: bool = False) -> np.ndarray:
     """Group of each fingerprint when those sharing a variant are linked.
 
-    ``left`` says how many of ``bits`` each may flip. Where the variants are too
+    ``left`` says how many of ``bits`` each may flip. For an ``odd`` distance two
+    that both flip all they may are one bit too far apart, so one must have a flip to spare. Where the variants are too
     many for the memory, they are dealt with in two halves by one bit's value.
     """
     groups = np.arange(len(prints))
@@ -112,9 +113,13 @@ def linked(prints: np.ndarray, left: np.ndarray, bits: list[int]) -> np.ndarray:
             place = np.minimum(np.searchsorted(shared, variants), len(shared) - 1)
             hit = np.flatnonzero(shared[place] == variants)
             owner = np.concatenate([np.repeat(rows[who], len(m)) for who, m in zip(able, masks)])[hit]
-            first = np.full(len(shared), len(prints))
-            np.minimum.at(first, place[hit], owner)
-            pairs = np.unique(first[place[hit]] * len(prints) + owner)
+            first, near = np.full(len(shared), len(prints)), np.ones(len(hit), bool)
+            if odd:
+                near = np.concatenate([np.repeat(left[who] > k, len(m)) for k, (who, m) in enumerate(zip(able, masks))])[hit]
+            np.minimum.at(first, place[hit][near], owner[near])
+            partner = first[place[hit]]
+            close = partner < len(prints)
+            pairs = np.unique(partner[close] * len(prints) + owner[close])
             groups = _join(groups, pairs // len(prints), pairs % len(prints))
     return groups
 
@@ -143,7 +148,7 @@ def links(prints: DataFrame, distance: int = MAX_DISTANCE) -> DataFrame:
 
     def meet(rows: pa.Table) -> pa.Table:
         ids = rows["id"].to_numpy()
-        groups = linked(rows["fingerprint"].to_numpy().view(np.uint64), rows["left"].to_numpy(), rest)
+        groups = linked(rows["fingerprint"].to_numpy().view(np.uint64), rows["left"].to_numpy(), rest, odd=distance % 2 == 1)
         other = np.flatnonzero(groups != np.arange(len(ids)))
         return pa.table({"a": ids[other], "b": ids[groups[other]]})
 

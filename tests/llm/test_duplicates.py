@@ -68,6 +68,22 @@ def test_near_copies(spark):
     simhash.VARIANTS_AT_ONCE, simhash.PARTITION_FINGERPRINTS = 4_000_000, 2000
 
 
+def test_near_copies_at_odd_distances():
+    rng, bits = np.random.default_rng(4), list(range(64))
+    prints = rng.integers(0, 1 << 63, 40, np.uint64)
+    for _ in range(5):
+        prints = np.unique(np.concatenate([prints, rng.choice(prints, 60) ^ (np.uint64(1) << rng.integers(0, 64, 60, np.uint64))]))
+    prints = prints[rng.random(len(prints)) < 0.5]
+    apart = np.bitwise_count(prints[:, None] ^ prints[None, :])
+    found = {}
+    for distance in (1, 2, 3, 4):
+        pairs = np.argwhere(np.triu(apart <= distance, 1))
+        left = np.full(len(prints), (distance + 1) // 2)
+        found[distance] = simhash.linked(prints, left, bits, odd=distance % 2 == 1).tolist()
+        assert found[distance] == simhash._join(np.arange(len(prints)), pairs[:, 0], pairs[:, 1]).tolist()
+    assert len({str(groups) for groups in found.values()}) == 4
+
+
 def test_fingerprints_and_odd_rows(spark):
     def plain(text):
         words = re.findall(r"[^\x20\x09-\x0D]+", text.lower())
