@@ -7,10 +7,14 @@ request budget is split evenly across them, so the whole job stays under
 identifying User-Agent, a timeout, and is retried ``retries`` times.
 
 Responses are landed once, in the same write as the fetch, as Parquet under
-``<landing>/outcome=landed`` with the landed-documents schema (doc_id, cik,
-fetched_at, body), which the streaming load reads directly. Failures land under
-``outcome=failed`` with their error. Nothing downstream re-runs the fetch: it
-reads the landed files.
+``<landing>/run-<name>/outcome=landed`` with the landed-documents schema (doc_id,
+cik, fetched_at, body), which the streaming load reads directly. Failures land
+under ``outcome=failed`` with their error. Nothing downstream re-runs the fetch:
+it reads the landed files.
+
+A run lands its documents batch by batch. Started again under the same name
+after a stop, it requests only what has not landed yet, so a stop costs one
+batch at most.
 
 The transport is injectable: ``HttpTransport`` for the live service,
 ``MirrorTransport`` for a mirrored copy of the documents (such as the unpacked
@@ -19,6 +23,7 @@ bulk archive) on a shared file system.
 
 from __future__ import annotations
 
+import math
 import os
 import re
 import time
@@ -129,10 +134,14 @@ def _fetch_rows(transport, user_agent: str, timeout: float, retries: int, retry_
     return run
 
 
+def _landed(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(FETCH_RESULT_SCHEMA).parquet(folder)
+
+
 def fetch_company_facts(spark: SparkSession, requests: DataFrame, landing: str, user_agent: str,
                         transport=None, partitions: int = 8, requests_per_second: float | None = 6.0,
                         timeout: float = 30.0, retries: int = 3, retry_wait: float = 5.0,
-                        strict: bool = False) -> DataFrame:
+                        strict: bool = False, run: str | None = None, batch_size: int = 2000) -> DataFrame:
     """Fetch each distinct cik of ``requests`` (ticker, cik, url) and land the documents.
 
     Returns one row per requested ticker: ticker, cik, url, outcome, doc_id,
@@ -140,22 +149,34 @@ def fetch_company_facts(spark: SparkSession, requests: DataFrame, landing: str,
     ``requests_per_second`` of None sets no budget (for mirrors on a file system).
     With ``strict``, the job fails after landing when any request failed once
     its retries were used up (the landed documents stay in place).
+
+    ``run`` names the run, by default a new one. About ``batch_size`` documents
+    land at a time; a run that was stopped, or had failures, goes on under its
+    name with those that are missing.
     """
     transport = transport or HttpTransport()
-    run = f"{landing.rstrip('/')}/run-{uuid.uuid4().hex[:12]}"
+    folder = f"{landing.rstrip('/')}/run-{run or uuid.uuid4().hex[:12]}"
     min_interval = partitions / requests_per_second if requests_per_second else 0.0
-    work = requests.select("cik", "url").distinct().repartition(partitions, "cik")
-    fetched = work.mapInPandas(
-        _fetch_rows(transport, user_agent, timeout, retries, retry_wait, min_interval), FETCH_RESULT_SCHEMA
-    )
-    fetched.write.mode("errorifexists").partitionBy("outcome").parquet(run)
-    landed = spark.read.parquet(run)
+    # Writing no rows makes the folder of a new run and leaves that of an earlier one as it is.
+    spark.createDataFrame([], FETCH_RESULT_SCHEMA).write.mode("append").partitionBy("outcome").parquet(folder)
+    before = _landed(spark, folder).where(F.col("outcome") == "landed").select("cik")
+    work = requests.select("cik", "url").distinct().join(before, "cik", "left_anti")
+    batches = math.ceil(work.count() / batch_size)
+    for batch in range(batches):
+        due = work.where(F.pmod(F.xxhash64("cik"), F.lit(batches)) == batch).repartition(partitions, "cik")
+        due.mapInPandas(
+            _fetch_rows(transport, user_agent, timeout, retries, retry_wait, min_interval), FETCH_RESULT_SCHEMA
+        ).write.mode("append").partitionBy("outcome").parquet(folder)
+    # A document that landed counts before earlier and later failures to get it.
+    last = F.struct(F.col("outcome") == "landed", "fetched_at", "doc_id")
+    kept = [c for c in _landed(spark, folder).columns if c not in ("cik", "body")]
+    landed = _landed(spark, folder).groupBy("cik").agg(F.max_by(F.struct(*kept), last).alias("last")).select("cik", "last.*")
     if strict:
         failed = landed.where(F.col("outcome") == "failed")
         n, example = failed.agg(F.count("*"), F.first(F.concat_ws(": ", "url", "error"))).first()
         if n:
-            raise RuntimeError(f"{n} company-facts requests failed after retries, listed in {run}/outcome=failed, such as {example}")
-    return requests.select("ticker", "cik").join(landed.drop("body", "url"), "cik", "left").join(
+            raise RuntimeError(f"{n} company-facts requests failed after retries, listed in {folder}/outcome=failed, such as {example}")
+    return requests.select("ticker", "cik").join(landed.drop("url"), "cik", "left").join(
         requests.select("ticker", "url"), "ticker"
     ).select(
         "ticker", "cik", "url", F.coalesce("outcome", F.lit("failed")).alias("outcome"), "doc_id",

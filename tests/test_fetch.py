@@ -45,6 +45,22 @@ def test_fetch_lands_documents_and_reports_failures(spark, tmp_path):
     assert [(d.cik, json.loads(d.body)["cik"]) for d in docs] == [("0000000042", 42)]
 
 
+def test_a_run_goes_on_with_what_has_not_landed(spark, tmp_path):
+    landing, requests = str(tmp_path / "landing"), requests_df(spark)
+    options = dict(partitions=1, requests_per_second=None, retries=0, run="nightly", batch_size=1)
+    first = fetch.fetch_company_facts(spark, requests, landing, AGENT, transport=FlakyTransport({"0000000007"}), **options)
+    before = {r.ticker: (r.outcome, r.doc_id) for r in first.collect()}
+    assert {t: o for t, (o, _) in before.items()} == {"AAA": "landed", "AAAW": "landed", "BBB": "failed"}
+    # What has landed would fail now, but isn't requested again.
+    again = fetch.fetch_company_facts(spark, requests, landing, AGENT, transport=FlakyTransport({"0000000042"}), **options)
+    after = {r.ticker: (r.outcome, r.doc_id) for r in again.collect()}
+    assert after["AAA"] == before["AAA"] and after["BBB"][0] == "landed"
+    assert spark.read.parquet(f"{landing}/run-nightly/outcome=landed").count() == 2
+    done = fetch.fetch_company_facts(spark, requests, landing, AGENT, transport=FlakyTransport({"0000000042", "0000000007"}), **options)
+    assert {r.ticker: (r.outcome, r.doc_id) for r in done.collect()} == after
+    assert fetch.fetch_company_facts(spark, requests.limit(0), landing, AGENT, transport=FlakyTransport()).count() == 0
+
+
 def test_mirror_transport_reads_folder_layout(tmp_path):
     folder = tmp_path / "cik=0000000042"
     folder.mkdir()
