@@ -54,6 +54,20 @@ def test_spelled_words_are_a_distribution():
     assert one <= 1 + 1e-6
 
 
+def test_all_training_words_teach_the_mixing_weights(spark):
+    words = [str(k * 7919).encode() for k in range(60_000)]
+    counts = [k % 5 for k in range(len(words))]
+    parts = [(words[at : at + 9_000], counts[at : at + 9_000]) for at in range(0, len(words), 9_000)]
+    draw = np.random.default_rng(1)
+    inputs = draw.normal(size=(len(language_model.ORDERS), 2 << language_model.BITS)).astype(np.float32)
+    gates = draw.integers(0, language_model.GATES, 2 << language_model.BITS).astype(np.int8)
+    got = language_model.all_lessons(spark.createDataFrame(parts, "words array<binary>, n array<long>"), inputs, gates, 1_000_000)
+    known = [(word, n) for word, n in zip(words, counts) if n]
+    chunks = [known[at : at + 1_000] for at in range(0, len(known), 1_000)]
+    expected = sum(language_model.lessons([word for word, _ in some], np.array([n for _, n in some], float), inputs, gates, 1_000_000) for some in chunks)
+    assert np.allclose(got, expected, rtol=1e-3, atol=1)
+
+
 def test_words_are_predicted_from_the_word_before(spark):
     # Made-up texts: colours and animals come in fixed pairs, so only the order tells the last two texts apart.
     random.seed(5)
