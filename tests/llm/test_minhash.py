@@ -49,5 +49,15 @@ def test_groups_match_comparing_all_pairs(spark, monkeypatch, reach):
     assert sorted(map(str, map(tuple, got))) == sorted(map(str, compare_all(rows)))
 
 
+def test_crowded_regions_are_compared_in_full(spark, monkeypatch):
+    monkeypatch.setattr(minhash, "REACH", 3)
+    monkeypatch.setattr(minhash, "LEVELS", ((4, 2), (8, 2)))
+    # Made-up signatures: all alike, so that every order has one region of all nodes.
+    names = [bytes([k]) for k in range(40)]
+    nodes = spark.createDataFrame([(name, name, 9, bytes(minhash.FINE_HASHES)) for name in names], "node binary, component binary, n_shingles long, signature binary")
+    got = {frozenset(map(bytes, pair)) for pair in minhash._unlinked_pairs(nodes).collect()}
+    assert got == {frozenset((a, b)) for a in names for b in names if a < b}
+
+
 def test_no_texts(spark):
     assert minhash.near_duplicates(spark.createDataFrame([], "id long, text string")).count() == 0
