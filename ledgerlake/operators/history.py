@@ -22,8 +22,9 @@ def figures_as_known(raw: DataFrame, concept_tags: DataFrame, concepts: Sequence
     value counts. Runs that still hold have no ``known_to``.
 
     Facts are first reduced to the best per frame and filing day, so a company
-    with many amendments brings at most a row per frame and day to the windows,
-    which all share one shuffle by company and year.
+    with many amendments brings at most a row per frame and day to the windows.
+    These all run over one company-year in filing order, so its rows are
+    shuffled and sorted once.
     """
     facts = raw.where(F.col("concept").isin(list(concepts)) & F.col("filed").isNotNull())
     facts = rank_tags(facts.select("concept", "ticker", "tag", "frame", "filed", "accn", "val"), concept_tags)
@@ -32,23 +33,30 @@ def figures_as_known(raw: DataFrame, concept_tags: DataFrame, concepts: Sequence
     preference = F.struct((-F.coalesce("tag_rank", F.lit(UNLISTED_RANK))).alias("rank"), "filed", "accn", "val")
     days = facts.groupBy(*YEAR_KEY, "period", "frame", "filed").agg(F.max(preference).alias("best")).repartition(*YEAR_KEY)
 
-    so_far = Window.partitionBy(*YEAR_KEY, "period", "frame").orderBy("filed")
-    kept = days.withColumn("kept", F.struct(F.max("best").over(so_far)["val"].alias("val")))
     in_year = Window.partitionBy(*YEAR_KEY).orderBy("filed")
 
     def known(period: str) -> Column:
         of_period = F.col("period") == period
         instant = F.col("frame").endswith("I")
-        return F.greatest(*(
-            F.last(F.when(of_period & kind, F.col("kept")), ignorenulls=True).over(in_year)["val"] for kind in (instant, ~instant)
-        ))
-
-    years = kept.select(*YEAR_KEY, "filed", *(known(period).alias(period.lower()) for period in ("Q1", "Q2", "Q3", "FY")))
-    quarters = {"Q1": F.col("q1"), "Q2": F.col("q2"), "Q3": F.col("q3"), "Q4": derived_q4()}
-    figures = years.distinct().select(*YEAR_KEY, F.col("filed").alias("known_from"), F.inline(F.array(*(
-        F.struct(F.lit(quarter).alias("frame_quarter"), val.alias("val")) for quarter, val in quarters.items()
+        return F.greatest(*(F.max(F.when(of_period & kind, F.col("best"))).over(in_year)["val"] for kind in (instant, ~instant)))
+
+    years = days.select(
+        *YEAR_KEY, "filed", F.lead("filed").over(in_year).alias("next"),
+        *(known(period).alias(period.lower()) for period in ("Q1", "Q2", "Q3", "FY")),
+    )
+    # All rows of a day know the same, so its last one stands for it.
+    years = years.where(~F.col("filed").eqNullSafe(F.col("next"))).withColumn("q4", derived_q4())
+    quarters = ("q1", "q2", "q3", "q4")
+    years = years.select(
+        *YEAR_KEY, "filed", "next", *quarters,
+        *(F.when(~F.col(q).eqNullSafe(F.lag(q).over(in_year)), F.col("filed")).alias(f"{q}_new") for q in quarters),
+        *((F.col("next").isNull() | ~F.col(q).eqNullSafe(F.lead(q).over(in_year))).alias(f"{q}_ends") for q in quarters),
+    )
+    years = years.withColumns({f"{q}_from": F.max(f"{q}_new").over(in_year) for q in quarters})
+    runs = years.select(*YEAR_KEY, F.inline(F.array(*(
+        F.struct(
+            F.lit(q.upper()).alias("frame_quarter"), F.col(q).alias("val"), F.col(f"{q}_from").alias("known_from"),
+            F.col("next").alias("known_to"), F.col(f"{q}_ends").alias("ends"),
+        ) for q in quarters
     ))))
-    runs = Window.partitionBy(*YEAR_KEY, "frame_quarter").orderBy("known_from")
-    changes = figures.withColumn("before", F.lag("val").over(runs)).where(~F.col("val").eqNullSafe(F.col("before")))
-    changes = changes.withColumn("known_to", F.lead("known_from").over(runs)).where("val is not null")
-    return changes.select(*YEAR_KEY, "frame_quarter", "val", "known_from", "known_to")
+    return runs.where("ends and val is not null").drop("ends")

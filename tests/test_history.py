@@ -48,6 +48,13 @@ def test_figures_known_on_a_day_are_those_reconciled_from_what_was_filed(spark,
         assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
 
 
+def test_figures_as_known_sort_a_company_year_once(spark, sf0001):
+    raw, tags = (spark.read.parquet(f"{sf0001}/{name}.parquet") for name in ("raw_facts", "concept_tags"))
+    plan = history.figures_as_known(raw, tags)._jdf.queryExecution().executedPlan().toString()
+    after_last_shuffle = plan[:plan.index("Exchange hashpartitioning")]
+    assert after_last_shuffle.count("Window") > 1 and after_last_shuffle.count("Sort [") == 1
+
+
 def test_annual_report_has_totals_and_balances_of_one_day(spark):
     year_end, filed = D(2022, 12, 31), D(2023, 2, 1)
     raw = spark.createDataFrame([
