@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.catalogue import FLOW_CONCEPTS
 from ledgerlake.functions.periods import frame_year
+from ledgerlake.operators.partitioning import gather_equal_rows
 from ledgerlake.operators.reconcile import (
     UNLISTED_RANK,
     derived_q4,
@@ -124,7 +125,7 @@ def restated_frames(raw: DataFrame) -> DataFrame:
 def duplicate_raw_rows(raw: DataFrame) -> DataFrame:
     """Rows stored more than once, comparing all columns with null equal to null."""
     cols = list(RAW_FACT_COLUMNS)
-    return raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("n_copies")).where(F.col("n_copies") > 1)
+    return gather_equal_rows(raw.select(*cols)).groupBy(*cols).agg(F.count(F.lit(1)).alias("n_copies")).where(F.col("n_copies") > 1)
 
 
 def filing_summary(raw: DataFrame) -> DataFrame:

@@ -2,13 +2,14 @@
 
 import datetime as dt
 import json
+import re
 from collections import defaultdict
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from ledgerlake.catalogue import ALL_CONCEPTS, default_catalogue
-from ledgerlake.operators import history, reconcile, statements
+from ledgerlake.operators import audit, history, reconcile, statements
 from ledgerlake.plans import refresh
 from ledgerlake.schemas import FACT_FIELDS, RAW_FACT_COLUMNS, RAW_FACTS_LOADED
 from ledgerlake.sources import documents, lists
@@ -55,6 +56,14 @@ def test_figures_as_known_sort_a_company_year_once(spark, sf0001):
     assert after_last_shuffle.count("Window") > 1 and after_last_shuffle.count("Sort [") == 1
 
 
+def test_equal_rows_meet_before_they_are_combined(spark, sf0001):
+    for rows in (audit.duplicate_raw_rows(spark.read.parquet(f"{sf0001}/raw_facts.parquet")),):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        above, below = plan.split("Exchange hashpartitioning", 1)
+        of_rows = r"HashAggregate\(keys=\[concept#\d+, ticker"
+        assert re.search(of_rows, above) and not re.search(of_rows, below)
+
+
 def test_annual_report_has_totals_and_balances_of_one_day(spark):
     year_end, filed = D(2022, 12, 31), D(2023, 2, 1)
     raw = spark.createDataFrame([
