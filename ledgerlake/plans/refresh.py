@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.operators import merge, reconcile
 from ledgerlake.operators.joins import bounded_dimension
+from ledgerlake.operators.partitioning import gather_equal_rows
 from ledgerlake.plans import ingest, layers
 from ledgerlake.schemas import RAW_FACT_COLUMNS, RAW_FACTS_LOADED
 from ledgerlake.session import checkpoint_root, published_dir
@@ -49,7 +50,7 @@ def all_distinct_facts(raw: DataFrame, docs: DataFrame, ticker_map: DataFrame, c
     labels = bounded_dimension(lists.read_ticker_map(ticker_map).select("cik", "ticker"), bound_by=ticker_map)
     landed = merge.document_facts(docs, labels, concept_tags).select(*RAW_FACT_COLUMNS)
     kept = raw.select(*(F.col(field.name).cast(field.dataType).alias(field.name) for field in RAW_FACTS_LOADED))
-    return kept.unionByName(landed).distinct()
+    return gather_equal_rows(kept.unionByName(landed)).distinct()
 
 
 def rebuild_raw_facts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -57,7 +57,10 @@ def test_figures_as_known_sort_a_company_year_once(spark, sf0001):
 
 
 def test_equal_rows_meet_before_they_are_combined(spark, sf0001):
-    for rows in (audit.duplicate_raw_rows(spark.read.parquet(f"{sf0001}/raw_facts.parquet")),):
+    raw, docs, ticker_map, tags = (
+        spark.read.parquet(f"{sf0001}/{name}.parquet") for name in ("raw_facts", "fact_docs", "ticker_map", "concept_tags")
+    )
+    for rows in (audit.duplicate_raw_rows(raw), refresh.all_distinct_facts(raw, docs, ticker_map, tags)):
         plan = rows._jdf.queryExecution().executedPlan().toString()
         above, below = plan.split("Exchange hashpartitioning", 1)
         of_rows = r"HashAggregate\(keys=\[concept#\d+, ticker"
