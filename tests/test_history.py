@@ -63,7 +63,7 @@ def test_equal_rows_meet_before_they_are_combined(spark, sf0001):
     for rows in (audit.duplicate_raw_rows(raw), refresh.all_distinct_facts(raw, docs, ticker_map, tags)):
         plan = rows._jdf.queryExecution().executedPlan().toString()
         above, below = plan.split("Exchange hashpartitioning", 1)
-        of_rows = r"HashAggregate\(keys=\[concept#\d+, ticker"
+        of_rows = r"HashAggregate\(keys=\[[^]]*accn#"
         assert re.search(of_rows, above) and not re.search(of_rows, below)
 
 
