@@ -5,6 +5,7 @@ import random
 import pytest
 
 from ledgerlake.llm import minhash
+from ledgerlake.llm.components import connected_components
 
 
 def made_up_texts():
@@ -59,5 +60,22 @@ def test_crowded_regions_are_compared_in_full(spark, monkeypatch):
     assert got == {frozenset((a, b)) for a in names for b in names if a < b}
 
 
+def test_one_walk_joins_a_large_group(spark):
+    # Made-up signatures of near copies: each differs from the others in a few bytes of its own.
+    random.seed(5)
+    rows = []
+    for k in range(300):
+        own = bytearray(range(minhash.HASHES))
+        for at in random.sample(range(minhash.HASHES), 6):
+            own[at] = random.randrange(256)
+        name = random.randbytes(16)
+        rows.append((name, name, 9, bytes(own)))
+    nodes = spark.createDataFrame(rows, "node binary, component binary, n_shingles long, signature binary")
+    near = minhash.candidates(nodes, *minhash.LEVELS[0], minhash.PARTNER_REACH, best=True)
+    groups = connected_components(minhash.partners(near), "a", "b")
+    assert groups.select("component").distinct().count() == 1
+    assert groups.count() == len(rows)
+
+
 def test_no_texts(spark):
     assert minhash.near_duplicates(spark.createDataFrame([], "id long, text string")).count() == 0
