@@ -96,3 +96,15 @@ def test_two_revenue_tags_load_two_rows(spark, inputs, tmp_path):
     rows = load(spark, inputs, str(tmp_path / "raw"), [doc(1, "0000000042", facts)]).added.collect()
     assert sorted((r.ticker, r.concept, r.tag) for r in rows) == [
         ("AAA", "revenue", "Revenues"), ("AAA", "revenue", "SalesRevenueNet")]
+
+
+def test_documents_of_one_file_are_checked_by_several_tasks(spark, tmp_path):
+    # Deliberately truncated JSON, made up for the test.
+    docs = [doc(k, "0000000042", None, body='{"cik": 42, "facts": {') for k in range(64)]
+    landed = str(tmp_path / "landed")
+    spark.createDataFrame(docs, FACT_DOCS).coalesce(1).write.parquet(landed)
+    labels = spark.createDataFrame([("0000000042", "AAA")], "cik string, ticker string")
+    _, _, folder = ingest.load_documents(spark, spark.read.parquet(landed), labels, default_catalogue(spark), str(tmp_path / "raw"))
+    bad = spark.read.parquet(folder)
+    assert bad.count() == 64
+    assert len(bad.inputFiles()) > 1

@@ -56,3 +56,14 @@ def test_store_refuses_what_it_would_change(spark, tmp_path):
     fraction.drop("fp").write.parquet(lacking)
     with pytest.raises(AnalysisException):
         store.read_store(spark, lacking)
+
+
+def test_every_part_of_the_store_is_written_by_a_task_of_its_own(spark, tmp_path):
+    path = str(tmp_path / "raw")
+    rows = spark.range(400).selectExpr(
+        "'revenue' concept", "'T' || id ticker", "'T' tag", "date'2022-01-01' start", "date'2022-03-31' `end`", "12L val", "'a' accn",
+        "2022 fy", "'Q1' fp", "'10-Q' form", "date'2022-05-01' filed", "'CY2022Q1' frame")
+    store.write_store(rows, path)
+    files = [file.name for file in (tmp_path / "raw").glob("concept=*/part=*/part-*.parquet")]
+    assert len(files) == store.PARTS == len({name.split("-")[1] for name in files})
+    assert store.read_store(spark, path).count() == 400
