@@ -1,8 +1,10 @@
 """Groups of similar texts against comparing all pairs, on texts made up here."""
 
 import random
+import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlake.llm import minhash
 from ledgerlake.llm.components import connected_components
@@ -77,5 +79,17 @@ def test_one_walk_joins_a_large_group(spark):
     assert groups.count() == len(rows)
 
 
+def test_signatures_are_dealt_out_by_short_keys(spark, capsys):
+    # Made-up signatures, all alike: whole signatures as keys would give all of them to one task.
+    names = [k.to_bytes(2) for k in range(2000)]
+    nodes = spark.createDataFrame([(name, name, 9, bytes(minhash.FINE_HASHES)) for name in names], "node binary, component binary, n_shingles long, signature binary")
+    near = minhash.candidates(nodes, 4, 1, 5)
+    assert near.where("edge = 1").select(F.spark_partition_id()).distinct().count() > 1
+    # Spark samples the keys for the driver.
+    near.explain()
+    keys = re.search(r"rangepartitioning\(.*", capsys.readouterr().out).group()
+    assert "substring(signature" in keys and not re.search(r"signature#\d+ ASC", keys)
+
+
 def test_no_texts(spark):
     assert minhash.near_duplicates(spark.createDataFrame([], "id long, text string")).count() == 0
