@@ -1,7 +1,7 @@
 """Fetching company-facts documents on executors and landing them as files.
 
 One request per distinct cik (tickers sharing a cik share the document). The
-requests are spread over ``partitions`` tasks with ``mapInPandas``; the total
+requests are spread over ``partitions`` tasks with ``mapInArrow``; the total
 request budget is split evenly across them, so the whole job stays under
 ``requests_per_second`` however many run at once. Each request carries an
 identifying User-Agent, a timeout, and is retried ``retries`` times.
@@ -31,15 +31,22 @@ import uuid
 import urllib.error
 import urllib.request
 from collections.abc import Iterator
+from datetime import datetime, timezone
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.session import work_dir
+
 FETCH_RESULT_SCHEMA = (
     "doc_id long, cik string, fetched_at timestamp, body string, url string, "
     "attempts int, n_bytes long, error string, outcome string"
 )
+FETCH_RESULT_ARROW = pa.schema({
+    "doc_id": pa.int64(), "cik": pa.string(), "fetched_at": pa.timestamp("us", "UTC"), "body": pa.string(), "url": pa.string(),
+    "attempts": pa.int32(), "n_bytes": pa.int64(), "error": pa.string(), "outcome": pa.string(),
+})
 
 
 class NotFound(Exception):
@@ -90,17 +97,17 @@ class MirrorTransport:
 
 def _fetch_rows(transport, user_agent: str, timeout: float, retries: int, retry_wait: float,
                 min_interval: float):
-    """The per-partition fetch loop, as a mapInPandas function.
+    """The per-partition fetch loop, as a mapInArrow function.
 
     Requests of one task are spaced at least ``min_interval`` seconds apart.
     """
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         headers = {"User-Agent": user_agent, "Accept-Encoding": "identity"}
         last = 0.0
         for batch in batches:
-            for cik, url in zip(batch["cik"], batch["url"]):
-                attempts, body, error = 0, None, None
+            for cik, url in zip(batch["cik"].to_pylist(), batch["url"].to_pylist()):
+                attempts, answer, body, error = 0, b"", None, None
                 while attempts <= retries:
                     wait = min_interval - (time.monotonic() - last)
                     if wait > 0:
@@ -108,7 +115,8 @@ def _fetch_rows(transport, user_agent: str, timeout: float, retries: int, retry_
                     last = time.monotonic()
                     attempts += 1
                     try:
-                        body = transport(url, headers, timeout).decode("utf-8")
+                        answer = transport(url, headers, timeout)
+                        body = answer.decode("utf-8")
                         error = None
                         break
                     except NotFound as exc:
@@ -119,17 +127,17 @@ def _fetch_rows(transport, user_agent: str, timeout: float, retries: int, retry_
                         if attempts <= retries:
                             time.sleep(retry_wait)
                 # One document at a time, so a task never holds more than one body.
-                yield pd.DataFrame([{
+                yield pa.RecordBatch.from_pylist([{
                     "doc_id": uuid.uuid4().int >> 65,
                     "cik": cik,
-                    "fetched_at": pd.Timestamp.now(tz="UTC").tz_localize(None),
+                    "fetched_at": datetime.now(timezone.utc),
                     "body": body,
                     "url": url,
                     "attempts": attempts,
-                    "n_bytes": len(body.encode("utf-8")) if body is not None else 0,
+                    "n_bytes": len(answer) if body is not None else 0,
                     "error": error,
                     "outcome": "landed" if body is not None else "failed",
-                }], columns=[c.split()[0] for c in FETCH_RESULT_SCHEMA.split(", ")])
+                }], FETCH_RESULT_ARROW)
 
     return run
 
@@ -138,6 +146,21 @@ def _landed(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(FETCH_RESULT_SCHEMA).parquet(folder)
 
 
+def _in_batches(work: DataFrame, batch_size: int) -> Iterator[DataFrame]:
+    """``work`` in parts of about ``batch_size`` rows, each stored by itself, so that a batch reads no other rows."""
+    spark = work.sparkSession
+    listed, dealt = work_dir(spark, "requests"), work_dir(spark, "request-batches")
+    work.write.parquet(listed)
+    rows = spark.read.schema(work.schema).parquet(listed)
+    batches = math.ceil(rows.count() / batch_size)
+    if not batches:
+        return
+    numbered = rows.withColumn("batch", F.pmod(F.xxhash64("cik"), F.lit(batches)))
+    numbered.repartition("batch").write.partitionBy("batch").parquet(dealt)
+    for row in numbered.select("batch").distinct().collect():
+        yield spark.read.schema(work.schema).parquet(f"{dealt}/batch={row.batch}")
+
+
 def fetch_company_facts(spark: SparkSession, requests: DataFrame, landing: str, user_agent: str,
                         transport=None, partitions: int = 8, requests_per_second: float | None = 6.0,
                         timeout: float = 30.0, retries: int = 3, retry_wait: float = 5.0,
@@ -161,10 +184,8 @@ def fetch_company_facts(spark: SparkSession, requests: DataFrame, landing: str,
     spark.createDataFrame([], FETCH_RESULT_SCHEMA).write.mode("append").partitionBy("outcome").parquet(folder)
     before = _landed(spark, folder).where(F.col("outcome") == "landed").select("cik")
     work = requests.select("cik", "url").distinct().join(before, "cik", "left_anti")
-    batches = math.ceil(work.count() / batch_size)
-    for batch in range(batches):
-        due = work.where(F.pmod(F.xxhash64("cik"), F.lit(batches)) == batch).repartition(partitions, "cik")
-        due.mapInPandas(
+    for due in _in_batches(work, batch_size):
+        due.repartition(partitions, "cik").mapInArrow(
             _fetch_rows(transport, user_agent, timeout, retries, retry_wait, min_interval), FETCH_RESULT_SCHEMA
         ).write.mode("append").partitionBy("outcome").parquet(folder)
     # A document that landed counts before earlier and later failures to get it.

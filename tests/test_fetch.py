@@ -2,6 +2,8 @@
 
 import json
 
+from pyspark.sql import functions as F
+
 from ledgerlake.sources import fetch
 
 
@@ -61,6 +63,19 @@ def test_a_run_goes_on_with_what_has_not_landed(spark, tmp_path):
     assert fetch.fetch_company_facts(spark, requests.limit(0), landing, AGENT, transport=FlakyTransport()).count() == 0
 
 
+def test_requests_are_listed_once_for_all_batches(spark, tmp_path):
+    listed = spark.sparkContext.accumulator(0)
+
+    def cik(number):
+        listed.add(1)
+        return f"{number:010d}"
+
+    requests = spark.range(6).select(F.col("id").cast("string").alias("ticker"), F.udf(cik)("id").alias("cik"), F.lit("https://example.invalid/CIK0000000001.json").alias("url"))
+    fetch.fetch_company_facts(spark, requests, str(tmp_path / "landing"), AGENT, transport=FlakyTransport(), requests_per_second=None,
+                              retries=0, batch_size=1)
+    assert listed.value == 6
+
+
 def test_mirror_transport_reads_folder_layout(tmp_path):
     folder = tmp_path / "cik=0000000042"
     folder.mkdir()
